@@ -110,13 +110,23 @@ def stem_token(token: str) -> str:
 
 
 @F.pandas_udf(T.StringType())
-def stem(tokens: pd.Series) -> pd.Series:
+def _stem_batch(tokens: pd.Series) -> pd.Series:
     """Arrow UDF: stem a column of folded tokens, each distinct value once per batch."""
     codes, uniques = pd.factorize(tokens, use_na_sentinel=True)
     stems = np.array([stem_token(u) for u in uniques] + [None], dtype=object)
     return pd.Series(stems[codes], index=tokens.index)
 
 
+def stem(token: Column | str) -> Column:
+    """Stemmed token column.
+
+    The result is declared non-null (tokens are never null), so the optimizer
+    infers no null filter from joins on it and never evaluates the Python
+    function a second time below the projection.
+    """
+    return F.coalesce(_stem_batch(_col(token)), F.lit(""))
+
+
 def analyze_text(text: str) -> list[str]:
     """Python form of the whole analysis, used for small literal inputs in tests."""
     lowered = text.translate(_CASE_MAP).lower()

@@ -109,3 +109,8 @@ def clean_encoding(df: DataFrame, column: str, out: str) -> DataFrame:
     good = df.where(valid | F.col(column).isNull()).withColumn(out, F.col(column))
     bad = df.where(~valid).withColumn(out, _clean_invalid_utf8(F.col(column).cast("binary")))
     return good.unionByName(bad)
+
+
+def trim_whitespace(text: Column | str) -> Column:
+    """Remove leading and trailing white space (the same character set as above)."""
+    return F.regexp_replace(_col(text), "^" + WHITESPACE_RUN + "|" + WHITESPACE_RUN + "$", "")

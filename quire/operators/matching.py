@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from quire.functions.analysis import folded_tokens, stem
 from quire.operators.index import corpus_stats, postings_from_text, vocabulary
 from quire.plans.query_syntax import parse_query_column
+from quire.session import materialize as materialize_table
 
 K1 = 1.2
 B = 0.75
@@ -43,8 +44,17 @@ class SearchIndex:
     stats: DataFrame
 
     @classmethod
-    def from_text(cls, doc_text: DataFrame) -> "SearchIndex":
-        return cls(postings_from_text(doc_text), corpus_stats(doc_text))
+    def from_text(cls, doc_text: DataFrame, materialize: bool = True) -> "SearchIndex":
+        """Build the index from stored text.
+
+        With ``materialize`` the postings are written once to the session's
+        shared folder and read back, so tokenising and stemming run once
+        however many branches of a search plan read them.
+        """
+        postings = postings_from_text(doc_text)
+        if materialize:
+            postings = materialize_table(postings, "postings")
+        return cls(postings, corpus_stats(doc_text))
 
     def vocabulary(self) -> DataFrame:
         return vocabulary(self.postings)
@@ -57,7 +67,8 @@ def query_frame(spark: SparkSession, *queries: str) -> DataFrame:
 
 def parse_queries(queries: DataFrame) -> DataFrame:
     """(qkey, plan): parse each distinct query once."""
-    return queries.select("qkey").distinct().select("qkey", parse_query_column(F.col("qkey")).alias("plan"))
+    parsed = queries.select("qkey").distinct().select("qkey", parse_query_column(F.col("qkey")).alias("plan"))
+    return parsed.cache()
 
 
 def leaf_tokens(plans: DataFrame) -> DataFrame:

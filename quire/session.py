@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "quire") -> SparkSession:
-    """A session with the settings every job here assumes: UTC, AQE on, no UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "quire",
+                  driver_memory: str = "16g") -> SparkSession:
+    """A session with the settings every job here assumes: UTC, AQE on, no UI.
+
+    ``driver_memory`` only matters in local mode, where the driver is the executor.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -57,3 +62,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return the written table.
+
+    This cuts lineage (later reads never recompute ``df``) and survives the
+    loss of executors, unlike cached or locally checkpointed data.  Unlike
+    ``checkpoint()``, the plan runs once: the write is the computation.
+    """
+    path = new_run_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

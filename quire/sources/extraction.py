@@ -31,9 +31,15 @@ def extract_pdf_text(pdf_members: DataFrame, eligible: DataFrame, max_pages: int
     ``pages_count`` are null exactly when ``error`` is set.
     """
     rows = eligible_pdf_rows(pdf_members, eligible)
+    return extract_outcomes(rows, max_pages, max_chars, timeout_seconds)
+
+
+def extract_outcomes(rows: DataFrame, max_pages: int = DEFAULT_MAX_PAGES, max_chars: int = DEFAULT_MAX_CHARS,
+                     timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Outcomes of the given member listing rows, one per (zip_path, member_name, *keep)."""
     # Repeated listing rows of one member collapse to one; when repeats
     # disagree, a successful parse (null error sorts first) is preferred.
-    picked = rows.groupBy("zip_path", "member_name").agg(
+    picked = rows.groupBy("zip_path", "member_name", *keep).agg(
         F.max("file_size").alias("file_size"),
         F.min(F.struct("parse_error", "parse_seconds", "pages_count", "pages")).alias("p"),
     )
@@ -48,6 +54,7 @@ def extract_pdf_text(pdf_members: DataFrame, eligible: DataFrame, max_pages: int
     return picked.select(
         "zip_path",
         "member_name",
+        *keep,
         F.when(error.isNull(), extracted_text(F.col("p.pages"), max_pages, max_chars)).alias("text"),
         "file_size",
         F.when(error.isNull(), F.col("p.pages_count")).alias("pages_count"),
