@@ -17,7 +17,7 @@ from quire.operators import catalog as cat
 from quire.operators import index as idx
 from quire.operators import ranking as rk
 from quire.operators.highlight import with_text_views
-from quire.operators.matching import SearchIndex, evaluate, match_leaves, parse_queries, query_frame
+from quire.operators.matching import SearchIndex, evaluate, match_leaves, prepare_queries, query_frame
 from quire.plans import ingest as ing
 from quire.plans import maintenance as mnt
 from quire.plans import retry as rty
@@ -76,6 +76,14 @@ def _top(spark, t: Tables, query: str, k: int = rk.DEFAULT_K) -> DataFrame:
     return rk.top_k(rk.cataloged(_scores(spark, t, query), t.doc_catalog), k)
 
 
+def _top_with_views(spark, t: Tables, query: str, k: int = rk.DEFAULT_K) -> DataFrame:
+    """Top-k hits of ``query`` with their highlighted text and snippet."""
+    index = _index(t)
+    prepared = prepare_queries(_checked(spark, query), index)
+    top = rk.top_k(rk.cataloged(evaluate(prepared, index), t.doc_catalog), k)
+    return with_text_views(top, t.doc_text, index, terms=prepared.terms)
+
+
 # --- analysis and index -------------------------------------------------
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,17 +123,12 @@ def relevance_band(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUER
 
 
 def select_snippet(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
-    t = Tables(spark, data_dir)
-    index = _index(t)
-    top = rk.top_k(rk.cataloged(evaluate(_checked(spark, query), index), t.doc_catalog))
-    return with_text_views(top, t.doc_text, index).select(F.col("rank").cast("int").alias("rank"), "id", "snippet")
+    top = _top_with_views(spark, Tables(spark, data_dir), query)
+    return top.select(F.col("rank").cast("int").alias("rank"), "id", "snippet")
 
 
 def highlight_matches(spark: SparkSession, data_dir: str, query: str = "the") -> DataFrame:
-    t = Tables(spark, data_dir)
-    index = _index(t)
-    top = rk.top_k(rk.cataloged(evaluate(_checked(spark, query), index), t.doc_catalog))
-    return with_text_views(top, t.doc_text, index).select("id", "highlighted")
+    return _top_with_views(spark, Tables(spark, data_dir), query).select("id", "highlighted")
 
 
 # --- matching -----------------------------------------------------------
@@ -209,9 +212,7 @@ def join_hits_metadata(spark: SparkSession, data_dir: str, term: str = "the") ->
 
 def project_hits(spark: SparkSession, data_dir: str, query: str = "the") -> DataFrame:
     t = Tables(spark, data_dir)
-    index = _index(t)
-    top = rk.top_k(rk.cataloged(evaluate(_checked(spark, query), index), t.doc_catalog))
-    shown = with_text_views(top, t.doc_text, index).join(
+    shown = _top_with_views(spark, t, query).join(
         t.doc_catalog.select("id", "zip_path", "pdf_filename", "metadata"), "id"
     )
     m = meta.extract_metadata("metadata")
@@ -249,7 +250,8 @@ def search_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     run = new_run_dir(spark, "search-stream")
     return serve_requests(
-        spark, table_path(data_dir, "search_requests"), t.doc_catalog, t.doc_text, f"{run}/out", f"{run}/checkpoint"
+        spark, data_dir, t.doc_catalog, t.doc_text, f"{run}/out", f"{run}/checkpoint",
+        file_pattern="search_requests.parquet",
     )
 
 
@@ -404,8 +406,8 @@ def stream_ingest(spark: SparkSession, data_dir: str, root: str = DEFAULT_ARCHIV
     t = Tables(spark, data_dir)
     store = _store(spark, t, "stream-ingest")
     stored = _stream_ingest(
-        spark, table_path(data_dir, "archive_files"), t.pdf_members, t.deny_list, store, _settings(root),
-        f"{store.path}/checkpoint",
+        spark, data_dir, t.pdf_members, t.deny_list, store, _settings(root),
+        f"{store.path}/checkpoint", file_pattern="archive_files.parquet",
     )
     sizes = meta.extract_metadata("metadata")
     return stored.select(

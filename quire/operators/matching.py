@@ -210,16 +210,36 @@ def _idf(n_docs: Column, n: Column) -> Column:
     return F.when(raw <= 0, F.lit(IDF_FLOOR)).otherwise(raw)
 
 
-def evaluate(queries: DataFrame, index: SearchIndex) -> DataFrame:
+@dataclass
+class PreparedQueries:
+    """A batch of queries resolved against an index, each step computed once.
+
+    ``terms`` (leaf tokens mapped to indexed terms) and ``matches`` (leaf
+    occurrences per document) are written once to the shared folder, because
+    scoring, document frequencies, NEAR groups and highlighting all read them.
+    """
+
+    plans: DataFrame
+    terms: DataFrame
+    matches: DataFrame
+
+
+def prepare_queries(queries: DataFrame, index: SearchIndex) -> PreparedQueries:
+    plans = parse_queries(queries)
+    terms = materialize_table(expand_terms(leaf_tokens(plans), index.vocabulary()), "query-terms")
+    matches = materialize_table(leaf_matches(terms, index.postings), "query-matches")
+    return PreparedQueries(plans, terms, matches)
+
+
+def evaluate(queries: DataFrame | PreparedQueries, index: SearchIndex) -> DataFrame:
     """Documents satisfying each query, with BM25 scores (lower is better).
 
     Returns (qkey, id, score, leaves) where ``leaves`` lists the leaf numbers
     that contributed to the score (used for highlighting).
     """
-    plans = parse_queries(queries)
-    tokens = leaf_tokens(plans)
-    terms = expand_terms(tokens, index.vocabulary())
-    matches = leaf_matches(terms, index.postings)
+    prepared = queries if isinstance(queries, PreparedQueries) else prepare_queries(queries, index)
+    plans = prepared.plans
+    matches = prepared.matches
     # n(p): documents of the whole corpus holding the leaf, before NEAR or boolean filters.
     doc_freq = matches.groupBy("qkey", "leaf").agg(F.count(F.lit(1)).alias("n_p"))
     plain = matches.where(F.col("near") < 0).select("qkey", "leaf", "node", "id", "dl", "tf")
@@ -272,6 +292,6 @@ def evaluate(queries: DataFrame, index: SearchIndex) -> DataFrame:
 
 def match_leaves(queries: DataFrame, index: SearchIndex) -> DataFrame:
     """Leaf-level matches (qkey, leaf, id, dl, tf): every occurrence count, before boolean logic."""
-    plans = parse_queries(queries)
+    plans = parse_queries(queries).where(F.col("plan.ok"))
     terms = expand_terms(leaf_tokens(plans), index.vocabulary())
     return leaf_matches(terms, index.postings).select("qkey", "leaf", "id", "dl", "tf")
