@@ -39,7 +39,13 @@ def tokenize_documents(doc_text: DataFrame) -> DataFrame:
     """Analysed tokens with positions: (id, pos, token), plus the document length ``dl``."""
     docs = spread(doc_text.select("id", "content").where(F.col("content").isNotNull()))
     toks = docs.select("id", folded_tokens("content").alias("_toks"))
-    exploded = toks.select("id", F.size("_toks").alias("dl"), F.posexplode("_toks").alias("pos", "_folded"))
+    # Each element carries its position and the document length, so the
+    # generator never has to carry the whole token array along every row.
+    entries = F.transform(
+        F.col("_toks"),
+        lambda t, i: F.struct(i.alias("pos"), t.alias("_folded"), F.size(F.col("_toks")).alias("dl")),
+    )
+    exploded = toks.select("id", F.inline(entries))
     return exploded.select("id", F.col("pos").cast("int").alias("pos"), stem(F.col("_folded")).alias("token"), "dl")
 
 
