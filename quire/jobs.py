@@ -46,7 +46,7 @@ def _eligible(t: Tables) -> DataFrame:
 
 
 def _index(t: Tables) -> SearchIndex:
-    return SearchIndex.from_text(t.doc_text)
+    return SearchIndex.for_table(t.spark, table_path(t.data_dir, "doc_text"))
 
 
 def _quote(term: str) -> str:
@@ -76,12 +76,12 @@ def _top(spark, t: Tables, query: str, k: int = rk.DEFAULT_K) -> DataFrame:
     return rk.top_k(rk.cataloged(_scores(spark, t, query), t.doc_catalog), k)
 
 
-def _top_with_views(spark, t: Tables, query: str, k: int = rk.DEFAULT_K) -> DataFrame:
-    """Top-k hits of ``query`` with their highlighted text and snippet."""
+def _top_with_views(spark, t: Tables, query: str, views, k: int = rk.DEFAULT_K) -> DataFrame:
+    """Top-k hits of ``query`` with the text ``views`` asked for (highlighted, snippet)."""
     index = _index(t)
     prepared = prepare_queries(_checked(spark, query), index)
     top = rk.top_k(rk.cataloged(evaluate(prepared, index), t.doc_catalog), k)
-    return with_text_views(top, t.doc_text, index, terms=prepared.terms)
+    return with_text_views(top, t.doc_text, index, terms=prepared.terms, views=views)
 
 
 # --- analysis and index -------------------------------------------------
@@ -123,12 +123,12 @@ def relevance_band(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUER
 
 
 def select_snippet(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
-    top = _top_with_views(spark, Tables(spark, data_dir), query)
+    top = _top_with_views(spark, Tables(spark, data_dir), query, ("snippet",))
     return top.select(F.col("rank").cast("int").alias("rank"), "id", "snippet")
 
 
 def highlight_matches(spark: SparkSession, data_dir: str, query: str = "the") -> DataFrame:
-    return _top_with_views(spark, Tables(spark, data_dir), query).select("id", "highlighted")
+    return _top_with_views(spark, Tables(spark, data_dir), query, ("highlighted",)).select("id", "highlighted")
 
 
 # --- matching -----------------------------------------------------------
@@ -212,7 +212,7 @@ def join_hits_metadata(spark: SparkSession, data_dir: str, term: str = "the") ->
 
 def project_hits(spark: SparkSession, data_dir: str, query: str = "the") -> DataFrame:
     t = Tables(spark, data_dir)
-    shown = _top_with_views(spark, t, query).join(
+    shown = _top_with_views(spark, t, query, ("snippet",)).join(
         t.doc_catalog.select("id", "zip_path", "pdf_filename", "metadata"), "id"
     )
     m = meta.extract_metadata("metadata")
@@ -232,25 +232,25 @@ def project_hits(spark: SparkSession, data_dir: str, query: str = "the") -> Data
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return srch.search_documents(t.search_requests, t.doc_catalog, t.doc_text)
+    return srch.search_documents(t.search_requests, t.doc_catalog, t.doc_text, _index(t))
 
 
 def search_request_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    rows, _ = srch.request_pages(t.search_requests, t.doc_catalog, t.doc_text)
+    rows, _ = srch.request_pages(t.search_requests, t.doc_catalog, t.doc_text, _index(t))
     return rows
 
 
 def request_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return srch.request_band_counts(t.search_requests, t.doc_catalog, t.doc_text)
+    return srch.request_band_counts(t.search_requests, t.doc_catalog, t.doc_text, _index(t))
 
 
 def search_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     run = new_run_dir(spark, "search-stream")
     return serve_requests(
-        spark, data_dir, t.doc_catalog, t.doc_text, f"{run}/out", f"{run}/checkpoint",
+        spark, data_dir, t.doc_catalog, t.doc_text, f"{run}/out", f"{run}/checkpoint", index=_index(t),
         file_pattern="search_requests.parquet",
     )
 

@@ -160,3 +160,20 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], backup_di
     if bad:
         raise RuntimeError(f"{bad} snapshot copies differ from their source")
     return out
+
+
+# Independent SQL statements of what the catalog reports return, over tables
+# registered under their own names (doc_catalog, doc_text).
+
+CATALOG_STATS_SQL = """
+SELECT (SELECT count(*) FROM doc_catalog) AS documents,
+       (SELECT count(*) FROM doc_text) AS indexed
+"""
+
+LAST_ENTRY_SQL = """
+SELECT id, pdf_filename FROM doc_catalog ORDER BY id DESC LIMIT 1
+"""
+
+ARCHIVE_BASENAME_SQL = """
+SELECT id, regexp_extract(zip_path, '[^/]*$') AS archive FROM doc_catalog
+"""

@@ -36,6 +36,9 @@ IDF_FLOOR = 1e-6
 PREFIX_KEY_CHARS = 4
 
 
+_BUILT: dict[tuple[str, str], "SearchIndex"] = {}
+
+
 @dataclass
 class SearchIndex:
     """Postings plus the corpus figures BM25 needs (one-row ``stats``)."""
@@ -52,9 +55,29 @@ class SearchIndex:
         however many branches of a search plan read them.
         """
         postings = postings_from_text(doc_text)
+        stats = corpus_stats(doc_text)
         if materialize:
             postings = materialize_table(postings, "postings")
-        return cls(postings, corpus_stats(doc_text))
+            # One row of two figures: fixed as literals so later plans never rescan the text.
+            row = stats.first()
+            stats = doc_text.sparkSession.createDataFrame(
+                [(int(row["n_docs"]), int(row["n_tokens"]), float(row["avgdl"]))],
+                "n_docs bigint, n_tokens bigint, avgdl double",
+            )
+        return cls(postings, stats)
+
+    @classmethod
+    def for_table(cls, spark: SparkSession, text_path: str) -> "SearchIndex":
+        """The index of the stored text table at ``text_path``, built once per session.
+
+        Stored tables are immutable while a session reads them (new documents
+        go to new batch folders), so later searches reuse the written
+        postings instead of tokenising the whole text again.
+        """
+        key = (spark.sparkContext.applicationId, text_path)
+        if key not in _BUILT:
+            _BUILT[key] = cls.from_text(spark.read.parquet(text_path))
+        return _BUILT[key]
 
     def vocabulary(self) -> DataFrame:
         return vocabulary(self.postings)

@@ -93,3 +93,70 @@ def count_pdfs_per_archive(pdf_members: DataFrame, eligible: DataFrame) -> DataF
         .join(pdfs, F.col("path") == F.col("zip_path"), "left")
         .select("path", F.when(F.col("length") > 0, F.coalesce("pdfs", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("pdfs"))
     )
+
+
+# Independent SQL statements of what the archive queries return, over tables
+# registered under their own names (archive_files, pdf_members, deny_list).
+# Tests run them on another engine and compare with the DataFrame jobs.
+
+SCAN_ARCHIVES_SQL = """
+SELECT path, length
+FROM archive_files
+WHERE lower(path) LIKE '%.zip'
+"""
+
+COUNT_ARCHIVES_SQL = """
+SELECT count(*) AS archives
+FROM archive_files
+WHERE lower(path) LIKE '%.zip'
+"""
+
+SKIP_ARCHIVES_SQL = """
+SELECT path
+FROM archive_files
+WHERE lower(path) LIKE '%.zip'
+  AND regexp_extract(path, '[^/]*$') NOT IN (SELECT archive_name FROM deny_list)
+"""
+
+FILTER_PDF_MEMBERS_SQL = """
+SELECT DISTINCT zip_path, member_name
+FROM pdf_members
+WHERE lower(member_name) LIKE '%.pdf'
+"""
+
+LIST_ARCHIVE_MEMBERS_SQL = """
+WITH eligible AS (
+  SELECT path FROM archive_files
+  WHERE lower(path) LIKE '%.zip' AND length > 0
+    AND regexp_extract(path, '[^/]*$') NOT IN (SELECT archive_name FROM deny_list)
+)
+SELECT m.zip_path, m.member_name, count(*) AS entries
+FROM pdf_members m JOIN eligible e ON m.zip_path = e.path
+GROUP BY m.zip_path, m.member_name
+"""
+
+READ_ARCHIVE_MEMBERS_SQL = """
+WITH eligible AS (
+  SELECT path FROM archive_files
+  WHERE lower(path) LIKE '%.zip' AND length > 0
+    AND regexp_extract(path, '[^/]*$') NOT IN (SELECT archive_name FROM deny_list)
+)
+SELECT m.zip_path, m.member_name, max(m.file_size) AS file_size
+FROM pdf_members m JOIN eligible e ON m.zip_path = e.path
+WHERE lower(m.member_name) LIKE '%.pdf'
+GROUP BY m.zip_path, m.member_name
+"""
+
+COUNT_PDFS_PER_ARCHIVE_SQL = """
+WITH kept AS (
+  SELECT path, length FROM archive_files
+  WHERE lower(path) LIKE '%.zip'
+    AND regexp_extract(path, '[^/]*$') NOT IN (SELECT archive_name FROM deny_list)
+)
+SELECT k.path,
+       CASE WHEN k.length > 0
+            THEN count(DISTINCT m.member_name) FILTER (WHERE lower(m.member_name) LIKE '%.pdf')
+            ELSE 0 END AS pdfs
+FROM kept k LEFT JOIN pdf_members m ON m.zip_path = k.path
+GROUP BY k.path, k.length
+"""
