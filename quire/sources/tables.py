@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.session import ship_package
+
 ARCHIVE_FILES = "archive_files"
 PDF_MEMBERS = "pdf_members"
 DOC_CATALOG = "doc_catalog"
@@ -39,6 +41,7 @@ class Tables:
     """Lazy accessors for the tables of one folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        ship_package(spark)
         self.spark = spark
         self.data_dir = data_dir
 
