@@ -552,3 +552,21 @@ def write_retry_report(spark: SparkSession, data_dir: str, root: str = DEFAULT_A
     outcomes, _ = _retry_plan(spark, Tables(spark, data_dir), root)
     failing = outcomes.where(F.col("outcome").isin("failed", "archive_missing"))
     return elog.write_retry_report(failing, f"{new_run_dir(spark, 'retry-report')}/report")
+
+
+# --- request checks -----------------------------------------------------------
+
+def malformed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search requests whose query is blank or malformed, with the parser's message.
+
+    These requests get no hits; this job says why, so the service can answer
+    the user instead of returning an empty page.
+    """
+    return srch.malformed_requests(Tables(spark, data_dir).search_requests)
+
+
+def rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed search requests asking for a page outside 1..ceil(hits / 5), with the page count."""
+    t = Tables(spark, data_dir)
+    _, rejected = srch.request_pages(t.search_requests, t.doc_catalog, t.doc_text, _index(t))
+    return rejected
