@@ -24,7 +24,7 @@ from quire.plans import retry as rty
 from quire.plans import search as srch
 from quire.plans.query_syntax import parse_query
 from quire.plans.store import DocumentStore
-from quire.session import new_run_dir
+from quire.session import materialize, new_run_dir
 from quire.sources import archives as arc
 from quire.sources import errorlog as elog
 from quire.sources import extraction as ext
@@ -80,7 +80,7 @@ def _top_with_views(spark, t: Tables, query: str, views, k: int = rk.DEFAULT_K)
     """Top-k hits of ``query`` with the text ``views`` asked for (highlighted, snippet)."""
     index = _index(t)
     prepared = prepare_queries(_checked(spark, query), index)
-    top = rk.top_k(rk.cataloged(evaluate(prepared, index), t.doc_catalog), k)
+    top = materialize(rk.top_k(rk.cataloged(evaluate(prepared, index), t.doc_catalog), k), "top-hits")
     return with_text_views(top, t.doc_text, index, terms=prepared.terms, views=views)
 
 
