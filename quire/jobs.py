@@ -550,7 +550,8 @@ def running_progress(spark: SparkSession, data_dir: str, n: int = 10, root: str
 
 def write_retry_report(spark: SparkSession, data_dir: str, root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
     outcomes, _ = _retry_plan(spark, Tables(spark, data_dir), root)
-    failing = outcomes.where(F.col("outcome").isin("failed", "archive_missing"))
+    # Written once: the report reads the failing records for its total, its blocks and its result.
+    failing = materialize(outcomes.where(F.col("outcome").isin("failed", "archive_missing")), "retry-failing")
     return elog.write_retry_report(failing, f"{new_run_dir(spark, 'retry-report')}/report")
 
 
