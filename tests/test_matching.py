@@ -111,3 +111,56 @@ def test_not_branch_adds_no_score(spark, index):
 def test_malformed_queries_match_nothing(spark, index):
     for q in ['"unclosed', "dog AND", "OR cat", "   "]:
         assert run(spark, index, q) == {}
+
+
+def near_brute(tokens, phrases, n):
+    """Per phrase, its starts that belong to some group (one start of every phrase, all in reach of the earliest)."""
+    import itertools
+
+    starts = [[p for p in range(len(tokens)) if tokens[p:p + len(ph)] == ph] for ph in phrases]
+    counted = [set() for _ in phrases]
+    for combo in itertools.product(*starts):
+        first = min(range(len(phrases)), key=lambda j: (combo[j], j))
+        if all(combo[j] - combo[first] - len(phrases[first]) <= n for j in range(len(phrases))):
+            for j, p in enumerate(combo):
+                counted[j].add(p)
+    return [len(c) for c in counted]
+
+
+NEAR_CORPUS = [
+    (1, "a b x x c a x b c"),
+    (2, "c x x x x x a b"),
+    (3, "a a b b c c"),
+    (4, "b c a"),
+    (5, "a x x x x b x x x x c"),
+    (6, "a b c a b c a b c"),
+    (7, "x y z"),
+]
+
+
+def test_near_three_phrases_and_counts(spark):
+    df = spark.createDataFrame(NEAR_CORPUS, "id bigint, content string")
+    index = SearchIndex.from_text(df, materialize=False)
+    toks = {i: analyze_text(t) for i, t in NEAR_CORPUS}
+    n_docs = len(NEAR_CORPUS)
+    avgdl = sum(len(t) for t in toks.values()) / n_docs
+    for query, phrases, dist in [
+        ("NEAR(a b c, 2)", [["a"], ["b"], ["c"]], 2),
+        ('NEAR("a b" c, 1)', [["a", "b"], ["c"]], 1),
+        ("NEAR(a c, 0)", [["a"], ["c"]], 0),
+    ]:
+        got = run(spark, index, query)
+        want = {}
+        dfreq = [sum(1 for t in toks.values() if any(t[p:p + len(ph)] == ph for p in range(len(t)))) for ph in phrases]
+        for i, t in toks.items():
+            tfs = near_brute(t, phrases, dist)
+            if all(tfs):
+                score = 0.0
+                for tf, nd in zip(tfs, dfreq):
+                    idf = math.log((n_docs - nd + 0.5) / (nd + 0.5))
+                    idf = idf if idf > 0 else 1e-6
+                    score -= idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(t) / avgdl))
+                want[i] = score
+        assert set(got) == set(want), query
+        for i in want:
+            assert got[i] == pytest.approx(want[i], rel=1e-9), (query, i)
