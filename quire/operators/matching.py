@@ -173,108 +173,38 @@ def leaf_matches(terms: DataFrame, postings: DataFrame) -> DataFrame:
     return exact.unionByName(prefixed).unionByName(phrases)
 
 
-def _scan(items: Column, init: Column, step) -> Column:
-    """Running state over ``items``: the state after each element, in order (a left fold that keeps every step)."""
-    acc0 = F.struct(init.alias("state"), F.array_repeat(init, 0).alias("out"))
-
-    def merge(acc, x):
-        nxt = step(acc["state"], x)
-        return F.struct(nxt.alias("state"), F.concat(acc["out"], F.array(nxt)).alias("out"))
-
-    return F.aggregate(items, acc0, merge)["out"]
-
-
 def _near_tf(ph: Column, distance: Column) -> Column:
     """Per phrase of a NEAR group: its occurrences that belong to a valid group.
 
     A group takes one occurrence of every phrase; with the earliest starting
     at u (length k), every other must start in [u, u + k + distance].
-
-    All occurrences of the group's phrases are sorted by position and read in
-    a few linear passes: (1) backwards, the next start of every phrase at or
-    after each occurrence, (2) forwards, which phrases share its position,
-    so (3) each occurrence knows whether it can open a group (an anchor);
-    then (4) forwards again, anchors first at equal positions, an occurrence
-    belongs to a group when it is an anchor or lies within reach of an
-    earlier anchor of another phrase.  The work per document grows with its
-    occurrences times the number of phrases, never with pairs of occurrences.
     """
-    m = F.size(ph)
-    none = F.array_repeat(F.lit(None).cast("int"), m)
-    occ = F.array_sort(F.flatten(F.transform(
-        ph, lambda p, j: F.transform(p["starts"], lambda st: F.struct(st.alias("pos"), j.alias("j"), p["k"].alias("k")))
-    )))
-
-    def set_at(arr, idx, value):
-        return F.transform(arr, lambda v, l: F.when(l == idx, value).otherwise(v))
-
-    # (1) next start of each phrase at or after the occurrence (same position: phrases later in the sort only).
-    nxt = F.reverse(_scan(F.reverse(occ), none, lambda st, o: set_at(st, o["j"], o["pos"])))
-    # (2) phrases seen at the occurrence's own position so far (earlier in the sort, and itself).
-    none_b = F.array_repeat(F.lit(False), m)
-    same = F.transform(
-        _scan(
-            occ,
-            F.struct(F.lit(None).cast("int").alias("pos"), none_b.alias("seen")),
-            lambda st, o: F.struct(
-                o["pos"].alias("pos"),
-                set_at(F.when(st["pos"] == o["pos"], st["seen"]).otherwise(none_b), o["j"], F.lit(True)).alias("seen"),
-            ),
-        ),
-        lambda x: x["seen"],
-    )
 
-    # (3) anchors: every other phrase starts within reach at or after the occurrence.
-    def is_anchor(o, i):
-        nx = F.element_at(nxt, i + 1)
-        sm = F.element_at(same, i + 1)
-        missing = F.filter(
-            F.transform(
-                nx,
-                lambda v, l: (l != o["j"])
-                & ~F.element_at(sm, l + 1)
-                & (v.isNull() | (v - o["pos"] - o["k"] > distance)),
+    def covered(anchor_leaf, u, anchor_k, skip_leaf=None):
+        def ok(y):
+            cond = (y["leaf"] == anchor_leaf) | F.exists(
+                y["starts"], lambda t: (t >= u) & (t - u - anchor_k <= distance)
+            )
+            if skip_leaf is not None:
+                cond = cond | (y["leaf"] == skip_leaf)
+            return cond
+
+        return F.forall(ph, ok)
+
+    def in_group(x, s):
+        as_anchor = covered(x["leaf"], s, x["k"])
+        as_member = F.exists(
+            ph,
+            lambda a: (a["leaf"] != x["leaf"])
+            & F.exists(
+                a["starts"],
+                lambda u: (u <= s) & (s - u - a["k"] <= distance) & covered(a["leaf"], u, a["k"], x["leaf"]),
             ),
-            lambda b: b,
         )
-        return F.size(missing) == 0
-
-    flagged = F.array_sort(F.transform(
-        occ,
-        lambda o, i: F.struct(
-            o["pos"].alias("pos"),
-            F.when(is_anchor(o, i), F.lit(0)).otherwise(F.lit(1)).alias("rank"),
-            o["j"].alias("j"),
-            o["k"].alias("k"),
-        ),
-    ))
-    # (4) furthest reach of the anchors of each phrase seen so far; membership of each occurrence.
-    reach = _scan(
-        flagged,
-        none,
-        lambda st, o: F.when(
-            o["rank"] == 0,
-            set_at(st, o["j"], F.greatest(F.coalesce(F.element_at(st, o["j"] + 1), F.lit(-1)), o["pos"] + o["k"] + distance)),
-        ).otherwise(st),
-    )
-    member = F.transform(
-        flagged,
-        lambda o, i: F.struct(
-            o["j"].alias("j"),
-            (
-                (o["rank"] == 0)
-                | F.exists(
-                    F.transform(F.element_at(reach, i + 1), lambda v, l: (l != o["j"]) & v.isNotNull() & (v >= o["pos"])),
-                    lambda b: b,
-                )
-            ).alias("in"),
-        ),
-    )
+        return as_anchor | as_member
+
     return F.transform(
-        ph,
-        lambda p, j: F.struct(
-            p["leaf"].alias("leaf"), F.size(F.filter(member, lambda x: (x["j"] == j) & x["in"])).alias("tf")
-        ),
+        ph, lambda x: F.struct(x["leaf"].alias("leaf"), F.size(F.filter(x["starts"], lambda s: in_group(x, s))).alias("tf"))
     )
 
 
