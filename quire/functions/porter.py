@@ -1,6 +1,6 @@
 """English Porter stemming ("An algorithm for suffix stripping", M.F. Porter, 1980).
 
-Includes the two later rules of the published reference version:
+Includes the two later rules of the author's own published implementation:
 'bli' -> 'ble' in step 2 (instead of 'abli' -> 'able') and 'logi' -> 'log'.
 Only a, e, i, o, u (and y after a consonant) are vowels; every other
 character, non-ASCII letters included, counts as a consonant.
