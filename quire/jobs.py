@@ -390,7 +390,12 @@ def ingest_summary(spark: SparkSession, data_dir: str, root: str = DEFAULT_ARCHI
     eligible = _eligible(t)
     members = arc.with_document_key(arc.read_archive_members(t.pdf_members, eligible), root)
     present = cat.mark_stored(members, t.doc_catalog).where("stored")
-    docs, failures = ing.plan_ingest(t.pdf_members, t.archive_files, t.deny_list, t.doc_catalog, _settings(root))
+    settings = _settings(root)
+    # Extraction is the costly step: its outcomes are written once and both counts read them.
+    outcomes = materialize(
+        ing.ingest_outcomes(t.pdf_members, t.archive_files, t.deny_list, t.doc_catalog, settings), "ingest-outcomes"
+    )
+    docs, failures = ing.documents_and_failures(outcomes, t.doc_catalog, settings)
     count = F.count(F.lit(1))
     return spark.range(1).select(
         scanned.agg(count).scalar().alias("archives_seen"),
