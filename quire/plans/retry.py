@@ -16,6 +16,7 @@ from quire.functions.text import decode_filename, relative_path
 from quire.operators.catalog import catalog_keys
 from quire.operators.ordering import with_global_position
 from quire.plans.ingest import IngestSettings, documents_and_failures, member_outcomes, run_timestamp
+from quire.session import materialize
 from quire.sources.errorlog import filter_retryable_errors, read_error_log
 
 OUTCOMES = ("inserted", "already_present", "archive_missing", "failed")
@@ -50,7 +51,8 @@ def plan_retry(lines: DataFrame, archive_files: DataFrame, pdf_members: DataFram
         .distinct()
     )
     rows = pdf_members.join(todo, ["zip_path", "member_name"])
-    outcomes = member_outcomes(rows, settings)
+    # Written once: both the documents to insert and the per-record verdicts read the outcomes.
+    outcomes = materialize(member_outcomes(rows, settings), "retry-outcomes")
     retry_settings = IngestSettings(settings.root, settings.max_pages, settings.max_chars, settings.timeout_seconds, retry=True)
     docs, _ = documents_and_failures(outcomes, catalog, retry_settings, created_at if created_at is not None else run_timestamp())
     inserted_keys = docs.select(F.col("zip_path").alias("rel_path"), F.col("pdf_filename").alias("key_name"), F.lit(True).alias("_ins"))
