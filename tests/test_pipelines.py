@@ -69,3 +69,12 @@ def test_catalog_size_reads_file_lengths(spark, small_dir):
     rows = {r["table_name"]: r for r in jobs.catalog_size(spark, small_dir).collect()}
     size = os.path.getsize(os.path.join(small_dir, "doc_text.parquet"))
     assert rows["doc_text"]["bytes"] == size
+
+
+def test_ingest_summary_agrees_with_ingest(spark, small_dir):
+    summary = jobs.ingest_summary(spark, small_dir).first()
+    stored = jobs.ingest_archives(spark, small_dir).count()
+    failures = jobs.label_failures(spark, small_dir).collect()
+    assert summary["pdfs_stored"] == stored
+    assert summary["pdfs_failed"] == sum(1 for r in failures if r["stage"] == "extract")
+    assert summary["archives_seen"] == jobs.count_archives(spark, small_dir).first()["archives"]
