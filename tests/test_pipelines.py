@@ -78,3 +78,27 @@ def test_ingest_summary_agrees_with_ingest(spark, small_dir):
     assert summary["pdfs_stored"] == stored
     assert summary["pdfs_failed"] == sum(1 for r in failures if r["stage"] == "extract")
     assert summary["archives_seen"] == jobs.count_archives(spark, small_dir).first()["archives"]
+
+
+def test_streams_equal_batch(spark, small_dir):
+    def docs(df):
+        return sorted((r["zip_path"], r["pdf_filename"], r["content"], r["file_size"], r["pages_count"], r["metadata"])
+                      for r in df.collect())
+
+    assert docs(jobs.stream_ingest(spark, small_dir)) == docs(jobs.ingest_archives(spark, small_dir))
+
+    def hits(df):
+        return sorted((r["request_id"], r["rank"], r["id"], round(r["bm25_score"], 9)) for r in df.collect())
+
+    assert hits(jobs.search_request_stream(spark, small_dir)) == hits(jobs.search_documents(spark, small_dir))
+
+
+def test_request_stream_restart_answers_nothing_twice(spark, small_dir):
+    from quire.streaming.search_stream import serve_requests
+
+    t = Tables(spark, small_dir)
+    run = f"{shared_dir(spark)}/test-stream-{uuid.uuid4().hex}"
+    args = (spark, small_dir, t.doc_catalog, t.doc_text, f"{run}/out", f"{run}/checkpoint")
+    first = serve_requests(*args, file_pattern="search_requests.parquet").count()
+    again = serve_requests(*args, file_pattern="search_requests.parquet").count()
+    assert first > 0 and again == first
