@@ -102,3 +102,12 @@ def test_request_stream_restart_answers_nothing_twice(spark, small_dir):
     first = serve_requests(*args, file_pattern="search_requests.parquet").count()
     again = serve_requests(*args, file_pattern="search_requests.parquet").count()
     assert first > 0 and again == first
+
+
+def test_highlight_tags_strip_back_to_content(spark, small_dir):
+    texts = {r["id"]: r["content"] for r in Tables(spark, small_dir).doc_text.collect()}
+    rows = jobs.highlight_matches(spark, small_dir).collect()
+    assert rows
+    for r in rows:
+        assert "<b>" in r["highlighted"]
+        assert r["highlighted"].replace("<b>", "").replace("</b>", "") == texts[r["id"]]

@@ -63,3 +63,35 @@ def test_no_occurrences_gives_text_start():
     seps = [""] + [" "] * 149 + [""]
     out = render(toks, seps, [], 100)
     assert out.startswith("w0 ") and out.endswith(ELLIPSIS)
+
+
+def best_start_brute(spans, n, width):
+    if n <= width:
+        return 0
+    cands = {0} | {max(0, min(s - (width - (e - s + 1)) // 2, n - width)) for s, e, _ in spans}
+    best, best_score = 0, -1
+    for c in sorted(cands):
+        inside = [x for x in spans if x[0] >= c and x[1] < c + width]
+        d = len({x[2] for x in inside})
+        score = d * 1000 + len(inside) - d
+        if score > best_score:
+            best, best_score = c, score
+    return best
+
+
+def test_window_choice_matches_brute_force():
+    import random
+
+    from quire.operators.highlight import _best_start
+
+    rng = random.Random(7)
+    for _ in range(500):
+        n = rng.randint(1, 400)
+        width = rng.choice([5, 20, 100])
+        spans = []
+        for _ in range(rng.randint(0, 40)):
+            s = rng.randrange(n)
+            e = min(n - 1, s + rng.choice([0, 0, 1, 2]))
+            spans.append((s, e, rng.randint(0, 3)))
+        got = _best_start([{"s": s, "e": e, "leaf": leaf} for s, e, leaf in spans], n, width)
+        assert got == best_start_brute(spans, n, width)
