@@ -33,8 +33,8 @@ SHINGLE = 5
 BANDS, ROWS = 36, 8
 #: Chance that the kept byte of two different minima agrees.
 COLLISION = 1 / 256
-#: An estimate may fall short of the threshold by so much: four standard errors of 288 minima.
-MARGIN = 0.085
+#: An estimate may fall short of the threshold by so much: over three standard errors of 288 minima.
+MARGIN = 0.07
 #: Members of a bucket that one task compares with as many others at a time.
 BLOCK = 2048
 
@@ -70,12 +70,13 @@ def similarity(equal_bytes: np.ndarray | float) -> np.ndarray | float:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     memo = WordMemo(hash64)
     for batch in batches:
-        nodes, sizes, signatures, bands = [], [], [], []
+        nodes, sizes, signatures, bands, packed = [], [], [], [], []
         for text in encoded_texts(batch.column("text")):
             shingles = shingle_set(text, memo)
             sizes.append(len(shingles))
             if not len(shingles):
-                nodes.append(None), signatures.append(None), bands.append(None)
+                for column in (nodes, signatures, bands, packed):
+                    column.append(None)
                 continue
             nodes.append(blake2b(shingles.tobytes(), digest_size=16).digest())
             least = minima(shingles)
@@ -85,10 +86,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(ROWS):
                 key = mix(key * np.uint64(31) + keys[:, k])
             bands.append(key.view(np.int64))
+            packed.append(key.tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()),
-             pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "node", "signature", "bands"],
+             pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(packed, pa.binary())],
+            names=["doc_id", "n_shingles", "node", "signature", "bands", "keys"],
         )
 
 
@@ -135,11 +137,15 @@ def _cross_pairs(floor: float):
             codes = pd.factorize(pd.concat([left["component"], right["component"]]))[0]
             a_class, b_class = codes[: len(left)], codes[len(left):]
             b = np.frombuffer(b"".join(right["signature"]), dtype=np.uint8).reshape(len(right), -1)
+            a_bands, b_bands = (np.frombuffer(b"".join(x["keys"]), dtype=np.int64).reshape(len(x), BANDS) for x in (left, right))
+            band = int(np.flatnonzero(a_bands[0] == group["bucket"].iloc[0])[0])
             a_nodes, b_nodes = left["node"].to_numpy(), right["node"].to_numpy()
             for i, signature in enumerate(left["signature"]):
                 start = i + 1 if same else 0
                 equal = (b[start:] == np.frombuffer(signature, dtype=np.uint8)).sum(axis=1)
-                for j in np.flatnonzero((equal >= least_equal) & (b_class[start:] != a_class[i])) + start:
+                near = np.flatnonzero((equal >= least_equal) & (b_class[start:] != a_class[i])) + start
+                # A pair that meets in several buckets is passed on by the first of them.
+                for j in near[~(b_bands[near, :band] == a_bands[i, :band]).any(axis=1)]:
                     found.append((min(a_nodes[i], b_nodes[j]), max(a_nodes[i], b_nodes[j])))
         return pd.DataFrame(found, columns=["a", "b"])
 
@@ -158,7 +164,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sketches = materialize(
-        docs.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, node binary, signature binary, bands array<bigint>"), "sketches"
+        docs.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, node binary, signature binary, bands array<bigint>, keys binary"), "sketches"
     )
     links = _links(docs, sketches, percent)
     classes = connected_components(links, "a", "b")
@@ -184,7 +190,7 @@ def _links(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 
     candidates = weight.select("node")
     signatures = materialize(
-        sketches.join(candidates, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")),
+        sketches.join(candidates, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("keys").alias("keys")),
         "signatures",
     )
     # One text per node; its other documents have the same set.
@@ -200,7 +206,7 @@ def _links(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 
     placed = members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    rest = placed.join(mixed.select("bucket"), "bucket").join(signatures.select("node", "signature"), "node")
+    rest = placed.join(mixed.select("bucket"), "bucket").join(signatures.select("node", "signature", "keys"), "node")
     # A bucket of several blocks is compared block by block: side 2 within a block, 0 and 1 between two.
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
@@ -209,8 +215,8 @@ def _links(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
         " case when x = own then 2 when own < x then 0 else 1 end as side))"
     )
     rest = rest.withColumns({"blocks": blocks, "own": own}).withColumn("p", F.explode(pair))
-    rest = rest.select("bucket", "p.*", "node", "component", "signature")
-    pairs = rest.groupBy("bucket", "i", "j").applyInPandas(_cross_pairs(floor), "a binary, b binary").distinct()
+    rest = rest.select("bucket", "p.*", "node", "component", "signature", "keys")
+    pairs = rest.groupBy("bucket", "i", "j").applyInPandas(_cross_pairs(floor), "a binary, b binary")
     return first.union(_confirmed(pairs, sets, percent))
 
 
