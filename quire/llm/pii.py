@@ -111,7 +111,7 @@ def revealing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, support: in
     counts = docs.select("key", F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["value"])).alias("e")).where(F.size("e") > 0)
     entities = counts.select("key", F.explode("e").alias("entity")).join(entities, "entity", "left_semi").groupBy("entity").agg(F.countDistinct("key").alias("n_entity"))
     if bits:
-        sieve = F.lit([bits.get(i, 0) for i in range(SIEVE_BITS // 64)])
+        sieve = F.lit([bits.get(i, 0) for i in range(SIEVE_BITS // 64)]).cast("array<bigint>")
         hit = lambda w: F.getbit(F.get(sieve, F.shiftright(F.pmod(F.xxhash64(w), F.lit(SIEVE_BITS)), 6).cast("int")), F.pmod(F.xxhash64(w), F.lit(64)).cast("int")) == 1
         seen = computed(docs.select("key", "text"), terms=_terms(F.col("text"))).select("key", F.explode(F.filter("terms", hit)).alias("term"))
     else:
