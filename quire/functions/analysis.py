@@ -31,9 +31,9 @@ from pyspark.sql import types as T
 
 from quire.functions.porter import stem_word
 
-# Characters whose Java lower-casing is not a one-to-one per-code-point map.
-CASE_FROM = "Σİ"
-CASE_TO = "σi"
+# Characters whose Java lower-casing is not a one-to-one per-code-point map, and the final sigma, which folds like any other.
+CASE_FROM = "Σςİ"
+CASE_TO = "σσi"
 
 TOKEN_PATTERN = r"[\p{L}\p{N}\p{Co}]+"
 COMBINING_MARK = r"\p{Mn}"

@@ -39,14 +39,17 @@ def merge_metadata(metadata: Column | str, file_size: Column | str, pages_count:
     """Set ``file_size`` / ``pages_count`` when not null, keeping every other key."""
     fs = _col(file_size).cast("bigint")
     pc = _col(pages_count).cast("int")
-    as_map = F.coalesce(
+    entries = F.map_entries(F.coalesce(
         F.from_json(_col(metadata), "map<string,variant>"),
         F.create_map().cast("map<string,variant>"),
-    )
-    kept = F.map_filter(
-        as_map,
-        lambda k, v: ~(((k == "file_size") & fs.isNotNull()) | ((k == "pages_count") & pc.isNotNull())),
-    )
+    ))
+    # Of a key that is written more than once, the last value holds.
+    names = F.transform(entries, lambda e: e["key"])
+    single = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names) + 1), e["key"]))
+    kept = F.map_from_entries(F.filter(
+        single,
+        lambda e: ~(((e["key"] == "file_size") & fs.isNotNull()) | ((e["key"] == "pages_count") & pc.isNotNull())),
+    ))
     fresh = F.map_from_entries(
         F.filter(
             F.array(

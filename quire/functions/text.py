@@ -84,6 +84,7 @@ def relative_path(path: Column | str, root: str) -> Column:
 
 
 _SURROGATES = re.compile("[\ud800-\udfff]")
+_SURROGATE_BYTES = re.compile(rb"\xed[\xa0-\xbf][\x80-\xbf]")
 
 
 @F.pandas_udf(T.StringType())
@@ -91,8 +92,10 @@ def _clean_invalid_utf8(raw: pd.Series) -> pd.Series:
     def fix(b):
         if b is None:
             return None
-        text = bytes(b).decode("utf-8", "surrogatepass") if isinstance(b, (bytes, bytearray, memoryview)) else str(b)
-        return _SURROGATES.sub("?", text)
+        if not isinstance(b, (bytes, bytearray, memoryview)):
+            return _SURROGATES.sub("?", str(b))
+        # A surrogate is three bytes and becomes one question mark, as does any other invalid sequence.
+        return _SURROGATE_BYTES.sub(b"?", bytes(b)).decode("utf-8", "replace").replace("\ufffd", "?")
 
     return raw.map(fix)
 

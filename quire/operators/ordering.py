@@ -1,10 +1,12 @@
 """Global positions and running totals without a single-task window.
 
 ``Window.orderBy`` with no partition moves every row to one task.  Instead,
-rows are globally sorted (range partitioned), each partition is counted and
-summed (one small row per partition), and a prefix sum over those rows gives
-each partition its offset.  Rows then add their position within the
-partition.  The sort key must be total for positions to be repeatable.
+rows are globally sorted (range partitioned), tagged with their partition and
+place in it, and written once.  From the written table each partition is
+counted and summed (one small row per partition), and a prefix sum over those
+rows gives each partition its offset.  Sorting twice could cut the partitions
+in other places, so both the counts and the rows come from the same write.
+The sort key must be total for positions to be repeatable.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.session import materialize
+
 _LOCAL_BITS = 33
 
 
@@ -26,6 +30,7 @@ def with_global_position(df: DataFrame, order: list[Column | str], name: str = "
     )
     for key, expr in running.items():
         tagged = tagged.withColumn(f"_v_{key}", expr.cast("bigint"))
+    tagged = materialize(tagged, "positions")
     per_part = tagged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(f"_v_{k}").alias(f"_s_{k}") for k in running]
     )

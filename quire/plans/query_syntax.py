@@ -56,6 +56,11 @@ PLAN_TYPE = T.StructType([
 ])
 
 
+#: Digits of the largest NEAR distance, which fits an int, and the deepest nesting of parentheses.
+MAX_DISTANCE_DIGITS = 9
+MAX_NESTING = 100
+
+
 class QuerySyntaxError(ValueError):
     pass
 
@@ -104,6 +109,7 @@ class _Parser:
     def __init__(self, tokens):
         self.toks = tokens
         self.pos = 0
+        self.depth = 0
         self.nodes: list[dict] = []
         self.leaves: list[dict] = []
         self.nears: list[dict] = []
@@ -165,8 +171,12 @@ class _Parser:
         kind = self.peek()
         if kind == "(":
             self.pos += 1
+            self.depth += 1
+            if self.depth > MAX_NESTING:
+                raise QuerySyntaxError("too many nested parentheses")
             inner = self.or_expr()
             self.take(")")
+            self.depth -= 1
             return inner
         if kind == "NEAR":
             return self.near()
@@ -208,8 +218,10 @@ class _Parser:
         if self.peek() == ",":
             self.pos += 1
             text = self.take("STRING")[1]
-            if not text.isdigit():
+            if not (text.isascii() and text.isdigit()):
                 raise QuerySyntaxError("NEAR distance must be a number")
+            if len(text.lstrip("0")) > MAX_DISTANCE_DIGITS:
+                raise QuerySyntaxError("NEAR distance is too large")
             distance = int(text)
         self.take(")")
         idx = self.node("near", group)
