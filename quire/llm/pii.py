@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.columns import computed
-from quire.session import materialize
+from quire.session import broadcast_if_small, materialize
 
 #: Kinds in the order in which findings at one place are listed: name, pattern, and a pattern that any text with a match has.
 #: Repeats are possessive, which changes no match but keeps long runs linear.
@@ -89,12 +89,12 @@ def _terms(text: Column) -> Column:
     return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), lambda w: F.length(w) > 3)
 
 
-def revealing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
-    """Rows ``doc_id, key, terms``: words to hide in each document, from ``doc_id, key, text, spans``.
+def revealing_terms(docs: DataFrame, holders: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
+    """Rows ``doc_id, key, terms``: words to hide in each of ``holders``, the documents with ``spans``.
 
     Documents with the same text count once, so that copies don't make every word beside an identifier look telling.
     """
-    beside = docs.where(F.size("spans") > 0).select("doc_id", "key", F.explode("spans").alias("s"), "text")
+    beside = holders.select("doc_id", "key", F.explode("spans").alias("s"), "text")
     start = F.greatest(F.col("s.start") - CONTEXT, F.lit(0))
     before = F.regexp_replace(F.substring("text", start + 1, F.col("s.start") - start), r"^\S+", "")
     after = F.regexp_replace(F.substring("text", F.col("s.end") + 1, F.lit(CONTEXT)), r"\S+$", "")
@@ -108,7 +108,7 @@ def revealing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, support: in
     words = joint.select(F.shiftright(place, 6).cast("int").alias("i"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(term), {SIEVE_BITS}) & 63 as int))").alias("bit"))
     bits = dict(words.groupBy("i").agg(F.bit_or("bit")).collect())
     entities = joint.select("entity").distinct()
-    counts = docs.select("key", F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["value"])).alias("e")).where(F.size("e") > 0)
+    counts = holders.select("key", F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["value"])).alias("e"))
     entities = counts.select("key", F.explode("e").alias("entity")).join(entities, "entity", "left_semi").groupBy("entity").agg(F.countDistinct("key").alias("n_entity"))
     if bits:
         sieve = F.lit([bits.get(i, 0) for i in range(SIEVE_BITS // 64)]).cast("array<bigint>")
@@ -134,8 +134,10 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("key", F.xxhash64("text"))
-    found = materialize(_with_identifiers(rows), "identifiers")
-    terms = revealing_terms(found, disclosure).select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "terms")
+    # The patterns run twice, which costs less than to keep a second copy of every text.
+    found = _with_identifiers(rows)
+    holders = materialize(found.where(F.size("spans") > 0), "identifiers")
+    terms = broadcast_if_small(materialize(revealing_terms(rows, holders, disclosure), "terms")).select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "terms")
     joined = found.join(terms, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
     pattern = F.concat(F.lit(r"(?i)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     matches, around = _places(F.col("text"), F.coalesce(pattern, F.lit("$")), F.col("terms").isNotNull())
