@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.words import WordMemo
 from quire.session import ship_package
 
 #: Look-alike letters of the Cyrillic and Greek scripts, and the Latin letters that they stand for.
@@ -40,17 +41,27 @@ MAX_TERMS = 5_000
 #: Lengths of the word starts that are tried as terms.
 STARTS = (4, 5, 6)
 
-_MIXED = re.compile(r"(?=[^\s]*[^\W\d_])[^\s]*[013457@$!][^\s]*")
 _FOLD = str.maketrans(LOOK_ALIKES[0] + ONE_LETTER[0], LOOK_ALIKES[1].replace(*ONE_LETTER) + ONE_LETTER[1])
 _SUBSTITUTE = str.maketrans(*SUBSTITUTES)
+_SIGNS = frozenset(SUBSTITUTES[0])
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def folded_words(text: str) -> list[str]:
-    """The words of a text in lower case, with look-alikes and substituted letters folded."""
-    text = text.lower()
-    text = text.replace(*ONE_LETTER) if text.isascii() else text.translate(_FOLD)
-    return _WORD.findall(_MIXED.sub(lambda m: _unmask(m[0]), text))
+def folded_words(text: str) -> str:
+    """The words of a text, joined by spaces, in lower case, with look-alikes and substituted letters folded.
+
+    Folding never looks beyond white space, so what a token gives is worked out once and remembered.
+    """
+    return " ".join(filter(None, map(_FOLDED.__getitem__, text.split())))
+
+
+def _folded(token: str) -> str:
+    token = token.lower().translate(_FOLD)
+    if token.isalpha():
+        return token
+    if not _SIGNS.isdisjoint(token) and any(map(str.isalpha, token)):
+        token = _unmask(token)
+    return " ".join(_WORD.findall(token))
 
 
 def _unmask(token: str) -> str:
@@ -61,6 +72,9 @@ def _unmask(token: str) -> str:
     return core.translate(_SUBSTITUTE)
 
 
+_FOLDED = WordMemo(_folded)
+
+
 @dataclass
 class Lexicon:
     """Terms with weights, and the line that turns a text's score into log odds."""
@@ -83,7 +97,7 @@ class Lexicon:
             for term, weight in self.weights.items():
                 self._automaton.add_word(f" {term}", (len(term) + 1, weight))
             for phrase in self.exceptions:
-                phrase = f" {' '.join(folded_words(phrase))} "
+                phrase = f" {folded_words(phrase)} "
                 self._automaton.add_word(phrase, (len(phrase), None))
             self._automaton.make_automaton()
         words = folded_words(text)
@@ -91,14 +105,14 @@ class Lexicon:
             return 0.0
         best: dict[int, float] = {}
         spared = []
-        for end, (size, weight) in self._automaton.iter(f" {' '.join(words)} "):
+        for end, (size, weight) in self._automaton.iter(f" {words} "):
             start = end - size + 1
             if weight is None:
                 spared.append((start, end))
             else:
                 best[start] = max(best.get(start, 0.0), weight)
         total = sum(w for at, w in best.items() if not any(a <= at < b for a, b in spared))
-        return total / math.log(100 + len(words))
+        return total / math.log(101 + words.count(" "))
 
     def score(self, text: str) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * self.raw(text) + self.offset))))
@@ -108,7 +122,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         terms, toxic = [], []
         for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            words = set(folded_words(text or ""))
+            words = set(folded_words(text or "").split())
             # A whole word ends with a space, so that it is not taken for the start of others.
             found = {f"{w} " for w in words if len(w) > 2} | {w[:n] for w in words for n in STARTS if len(w) >= n}
             terms += found
