@@ -41,9 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their token ids, and with the text that these decode to."""
-    vocabulary = tokenizer("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(docs, vocabulary).drop("text")
-    return byte_bpe.decode_ids(encoded, vocabulary, text="text").withColumn("n_tokens", F.size("ids"))
+    encoded = byte_bpe.round_trip(docs, tokenizer("byte_bpe_50k.tiktoken"), decoded="text")
+    return encoded.withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [

@@ -13,12 +13,14 @@ from __future__ import annotations
 import base64
 import sys
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +38,8 @@ SPLIT_PATTERN = (
 #: Parts of texts whose ids a worker remembers, and the most characters of such a part.
 MEMO_PARTS = 400_000
 MEMO_CHARS = 64
-#: Characters of the texts that are encoded together.
-GROUP_CHARS = 4_000_000
+#: Bytes of text, or ids, that are worked on together.
+SLICE = 1_000_000
 
 
 class RankQueue:
@@ -209,21 +211,18 @@ class ByteBpe:
         for part, found in zip(parts, pieces, strict=True):
             self._memo[part] = b"".join([ids[p] for p in found])
 
-    def decode(self, ids: array) -> bytes:
+    def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self._bytes.__getitem__, ids))
 
 
-def _groups(column: pa.Array) -> Iterator[list[str]]:
-    """The texts of a column, null as empty, some million characters at a time."""
-    group, size = [], 0
-    for value in column:
-        text = value.as_py() or ""
-        group.append(text)
-        size += len(text)
-        if size > GROUP_CHARS:
-            yield group
-            group, size = [], 0
-    yield group
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of rows whose texts or ids, in its last column, are about ``SLICE`` long together; a longer row is alone or last."""
+    column = batch.columns[-1]
+    lengths = pc.binary_length(column) if pa.types.is_string(column.type) or pa.types.is_large_string(column.type) else pc.list_value_length(column)
+    ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE)) + 1).tolist(), len(ends)]
+    for start, stop in pairwise(cuts):
+        yield batch.slice(start, stop - start)
 
 
 @lru_cache(maxsize=2)
@@ -235,29 +234,43 @@ def _run(lines, work, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _vocabulary(lines.value)
         for batch in batches:
-            yield work(bpe, batch, names)
+            for rows in _slices(batch):
+                yield work(bpe, rows, names)
 
     return run
 
 
+def _texts(batch: pa.RecordBatch) -> list[str]:
+    return [text or "" for text in batch.column("_text").to_pylist()]
+
+
+def _id_lists(found: list[array]) -> pa.Array:
+    """Arrays of ids as one column, without a Python object for each id."""
+    stops = np.cumsum([0, *map(len, found)])
+    values = np.frombuffer(b"".join(ids.tobytes() for ids in found), dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(values))
+
+
 def _encode(bpe: ByteBpe, batch: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
-    ids = [array("i", found.tobytes()) for group in _groups(batch.column("_text")) for found in bpe.encode(group)]
-    return pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ids, pa.list_(pa.int32()))], names=names)
+    return pa.RecordBatch.from_arrays([*batch.columns[:-1], _id_lists(bpe.encode(_texts(batch)))], names=names)
+
+
+def _round_trip(bpe: ByteBpe, batch: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
+    found = bpe.encode(_texts(batch))
+    texts = pa.array([bpe.decode(ids).decode("utf-8", "replace") for ids in found], pa.string())
+    return pa.RecordBatch.from_arrays([*batch.columns[:-1], _id_lists(found), texts], names=names)
 
 
 def _digest(bpe: ByteBpe, batch: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
-    counts, encoded, decoded = [], [], []
-    for group in _groups(batch.column("_text")):
-        for ids in bpe.encode(group):
-            counts.append(len(ids))
-            encoded.append(sha256(_little_endian(ids)).hexdigest())
-            decoded.append(sha256(bpe.decode(ids)).hexdigest())
-    columns = [pa.array(counts, pa.int64()), pa.array(encoded), pa.array(decoded)]
+    found = bpe.encode(_texts(batch))
+    encoded = [sha256(_little_endian(ids)).hexdigest() for ids in found]
+    decoded = [sha256(bpe.decode(ids)).hexdigest() for ids in found]
+    columns = [pa.array(map(len, found), pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())]
     return pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=names)
 
 
 def _decode(bpe: ByteBpe, batch: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
-    texts = [None if ids is None else bpe.decode(ids).decode("utf-8", "replace") for ids in batch.column("_ids").to_pylist()]
+    texts = [bpe.decode(ids.values.to_pylist()).decode("utf-8", "replace") if ids.is_valid else None for ids in batch.column("_ids")]
     return pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=names)
 
 
@@ -288,6 +301,15 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", ids: str =
     return _mapped(docs, text, "_text", _encode, {ids: ArrayType(IntegerType())}, rank_file)
 
 
+def round_trip(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``docs`` with the tokens of each text and the text that they decode to, both made in one pass.
+
+    The results are those of :func:`encode_texts` and :func:`decode_ids`, null as empty.  ``decoded`` may name the column of
+    the text itself, which is then replaced.
+    """
+    return _mapped(docs, text, "_text", _round_trip, {ids: ArrayType(IntegerType()), decoded: StringType()}, rank_file)
+
+
 def decode_ids(docs: DataFrame, rank_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """``docs`` with a column ``text`` that holds the text of each array of ids; null for null.
 
