@@ -81,7 +81,7 @@ def _top_with_views(spark, t: Tables, query: str, views, k: int = rk.DEFAULT_K)
     index = _index(t)
     prepared = prepare_queries(_checked(spark, query), index)
     top = materialize(rk.top_k(rk.cataloged(evaluate(prepared, index), t.doc_catalog), k), "top-hits")
-    return with_text_views(top, t.doc_text, index, terms=prepared.terms, views=views)
+    return with_text_views(top, t.doc_text, index, prepared=prepared, views=views)
 
 
 # --- analysis and index -------------------------------------------------
@@ -332,8 +332,11 @@ def extract_pdf_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each member and archive could be read; failures also go to the errors table of a new store."""
     t = Tables(spark, data_dir)
-    return ext.quarantine(ext.all_outcomes(t.pdf_members, _eligible(t))).select("zip_path", "member_name", "ok")
+    outcomes = materialize(ext.all_outcomes(t.pdf_members, _eligible(t)).select("zip_path", "member_name", "error"), "outcomes")
+    _store(spark, t, "quarantine").append_errors(0, ext.label_failures(outcomes))
+    return ext.quarantine(outcomes).select("zip_path", "member_name", "ok")
 
 
 def label_failures(spark: SparkSession, data_dir: str) -> DataFrame:

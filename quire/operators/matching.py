@@ -21,6 +21,7 @@ every aggregation is keyed by the document as well as the query.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ K1 = 1.2
 B = 0.75
 IDF_FLOOR = 1e-6
 PREFIX_KEY_CHARS = 4
+# Most terms that a search hands to the index scan as a filter; beyond that the join alone selects.
+MAX_PUSHED_TERMS = 1000
 
 
 _BUILT: dict[tuple[str, str], "SearchIndex"] = {}
@@ -45,6 +48,7 @@ class SearchIndex:
 
     postings: DataFrame
     stats: DataFrame
+    _vocabulary: DataFrame | None = None
 
     @classmethod
     def from_text(cls, doc_text: DataFrame, materialize: bool = True) -> "SearchIndex":
@@ -52,12 +56,13 @@ class SearchIndex:
 
         With ``materialize`` the postings are written once to the session's
         shared folder and read back, so tokenising and stemming run once
-        however many branches of a search plan read them.
+        however many branches of a search plan read them.  Each file is sorted
+        by term, so a search reads only the parts that hold its terms.
         """
         postings = postings_from_text(doc_text)
         stats = corpus_stats(doc_text)
         if materialize:
-            postings = materialize_table(postings, "postings")
+            postings = materialize_table(postings.sortWithinPartitions("term", "id"), "postings")
             # One row of two figures: fixed as literals so later plans never rescan the text.
             row = stats.first()
             stats = doc_text.sparkSession.createDataFrame(
@@ -80,7 +85,10 @@ class SearchIndex:
         return _BUILT[key]
 
     def vocabulary(self) -> DataFrame:
-        return vocabulary(self.postings)
+        """Distinct indexed terms, written once when the first prefix is looked up."""
+        if self._vocabulary is None:
+            self._vocabulary = materialize_table(vocabulary(self.postings), "vocabulary")
+        return self._vocabulary
 
 
 def query_frame(spark: SparkSession, *queries: str) -> DataFrame:
@@ -131,6 +139,25 @@ def expand_terms(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
     return exact.unionByName(expanded.drop("_len", "_key"))
 
 
+def resolve_terms(plans: DataFrame, index: SearchIndex) -> DataFrame:
+    """Leaf tokens with their indexed terms, written once; only prefixes need the vocabulary."""
+    tokens = materialize_table(leaf_tokens(plans), "query-tokens")
+    if tokens.where("is_prefix").isEmpty():
+        return tokens.withColumn("term", F.col("token"))
+    return materialize_table(expand_terms(tokens, index.vocabulary()), "query-terms")
+
+
+def queried_postings(postings: DataFrame, terms: list[str] | None) -> DataFrame:
+    """Postings of the given terms, as a filter that the scan can use; all of them for None."""
+    return postings if terms is None else postings.where(F.col("term").isin(terms))
+
+
+def few_terms(terms: DataFrame) -> list[str] | None:
+    """The distinct terms of a batch of queries, or None for more than ``MAX_PUSHED_TERMS``."""
+    found = [r["term"] for r in terms.select("term").distinct().limit(MAX_PUSHED_TERMS + 1).collect()]
+    return found if len(found) <= MAX_PUSHED_TERMS else None
+
+
 def _positions_of(parts: Column, j) -> Column:
     return F.array_sort(F.flatten(F.transform(F.filter(parts, lambda x: x["i"] == j), lambda x: x["positions"])))
 
@@ -149,10 +176,14 @@ def phrase_starts(parts: Column, k: Column) -> Column:
 def leaf_matches(terms: DataFrame, postings: DataFrame) -> DataFrame:
     """(qkey, leaf, node, near, id, dl, tf, starts) for every leaf that occurs in a document.
 
-    ``starts`` is only kept for positional leaves (phrases, '^', NEAR).
+    ``starts`` is only kept for positional leaves (phrases, '^', NEAR).  Only
+    the kinds of leaves that occur are planned, so a plain word costs one scan.
+    ``terms`` is read several times and should be a written table.
     """
-    joined = terms.join(postings, "term")
+    joined = terms.join(queried_postings(postings, few_terms(terms)), "term")
     positional = (F.col("k") > 1) | F.col("initial") | (F.col("near") >= 0)
+    kind = F.when(positional, "positional").when(F.col("prefix"), "prefixed").otherwise("exact")
+    kinds = {r["kind"] for r in terms.select(kind.alias("kind")).distinct().collect()} or {"exact"}
     exact = joined.where(~positional & ~F.col("prefix")).select(
         "qkey", "leaf", "node", "near", "k", "id", "dl", "tf", F.lit(None).cast("array<int>").alias("starts")
     )
@@ -170,11 +201,12 @@ def leaf_matches(terms: DataFrame, postings: DataFrame) -> DataFrame:
     phrases = grouped.select(
         "qkey", "leaf", "node", "near", "k", "id", "dl", F.size(starts).cast("int").alias("tf"), starts.alias("starts")
     ).where(F.col("tf") > 0)
-    return exact.unionByName(prefixed).unionByName(phrases)
+    branches = {"exact": exact, "prefixed": prefixed, "positional": phrases}
+    return reduce(DataFrame.unionByName, [branches[k] for k in sorted(kinds)])
 
 
-def _near_tf(ph: Column, distance: Column) -> Column:
-    """Per phrase of a NEAR group: its occurrences that belong to a valid group.
+def near_occurrences(ph: Column, distance: Column) -> Column:
+    """Per phrase of a NEAR group (leaf, k, starts): its occurrences that belong to a valid group.
 
     A group takes one occurrence of every phrase; with the earliest starting
     at u (length k), every other must start in [u, u + k + distance].
@@ -204,7 +236,9 @@ def _near_tf(ph: Column, distance: Column) -> Column:
         return as_anchor | as_member
 
     return F.transform(
-        ph, lambda x: F.struct(x["leaf"].alias("leaf"), F.size(F.filter(x["starts"], lambda s: in_group(x, s))).alias("tf"))
+        ph, lambda x: F.struct(
+            x["leaf"].alias("leaf"), x["k"].alias("k"), F.filter(x["starts"], lambda s: in_group(x, s)).alias("starts")
+        )
     )
 
 
@@ -221,10 +255,10 @@ def near_matches(matches: DataFrame, plans: DataFrame) -> DataFrame:
         .where(F.size("_ph") == F.col("size"))
     )
     counted = groups.select(
-        "qkey", "node", "near", "id", "dl", F.explode(_near_tf(F.col("_ph"), F.col("distance"))).alias("r")
+        "qkey", "node", "near", "id", "dl", F.explode(near_occurrences(F.col("_ph"), F.col("distance"))).alias("r")
     )
     return counted.select(
-        "qkey", F.col("r.leaf").alias("leaf"), "node", "near", "id", "dl", F.col("r.tf").cast("int").alias("tf")
+        "qkey", F.col("r.leaf").alias("leaf"), "node", "near", "id", "dl", F.size("r.starts").cast("int").alias("tf")
     ).where(F.col("tf") > 0)
 
 
@@ -249,7 +283,7 @@ class PreparedQueries:
 
 def prepare_queries(queries: DataFrame, index: SearchIndex) -> PreparedQueries:
     plans = parse_queries(queries)
-    terms = materialize_table(expand_terms(leaf_tokens(plans), index.vocabulary()), "query-terms")
+    terms = resolve_terms(plans, index)
     matches = materialize_table(leaf_matches(terms, index.postings), "query-matches")
     return PreparedQueries(plans, terms, matches)
 
@@ -316,5 +350,5 @@ def evaluate(queries: DataFrame | PreparedQueries, index: SearchIndex) -> DataFr
 def match_leaves(queries: DataFrame, index: SearchIndex) -> DataFrame:
     """Leaf-level matches (qkey, leaf, id, dl, tf): every occurrence count, before boolean logic."""
     plans = parse_queries(queries).where(F.col("plan.ok"))
-    terms = expand_terms(leaf_tokens(plans), index.vocabulary())
+    terms = resolve_terms(plans, index)
     return leaf_matches(terms, index.postings).select("qkey", "leaf", "id", "dl", "tf")

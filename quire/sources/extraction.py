@@ -39,23 +39,24 @@ def extract_outcomes(rows: DataFrame, max_pages: int = DEFAULT_MAX_PAGES, max_ch
     """Outcomes of the given member listing rows, one per (zip_path, member_name, *keep)."""
     # Repeated listing rows of one member collapse to one; when repeats
     # disagree, a successful parse (null error sorts first) is preferred.
-    picked = rows.groupBy("zip_path", "member_name", *keep).agg(
-        F.max("file_size").alias("file_size"),
-        F.min(F.struct("parse_error", "parse_seconds", "pages_count", "pages")).alias("p"),
-    )
+    # The text, of bounded length, is made before the exchange: raw pages are neither shuffled nor sorted here.
+    text = F.when(F.col("parse_error").isNull(), extracted_text(F.col("pages"), max_pages, max_chars))
+    parsed = F.struct("parse_error", "parse_seconds", "pages_count", F.col("pages").isNotNull().alias("read"), text.alias("text"))
+    spread = rows.select("zip_path", "member_name", *keep, "file_size", parsed.alias("p")).repartition("zip_path", "member_name")
+    picked = spread.groupBy("zip_path", "member_name", *keep).agg(F.max("file_size").alias("file_size"), F.min("p").alias("p"))
     error = (
         F.when(F.col("p.parse_error").isNotNull(), F.col("p.parse_error"))
         .when(
             F.col("p.parse_seconds") > F.lit(timeout_seconds),
             F.format_string(TIMEOUT_PREFIX + "extraction exceeded %.0f s", F.lit(timeout_seconds)),
         )
-        .when(F.col("p.pages").isNull(), F.lit(NO_TEXT_ERROR))
+        .when(~F.col("p.read"), F.lit(NO_TEXT_ERROR))
     )
     return picked.select(
         "zip_path",
         "member_name",
         *keep,
-        F.when(error.isNull(), extracted_text(F.col("p.pages"), max_pages, max_chars)).alias("text"),
+        F.when(error.isNull(), F.col("p.text")).alias("text"),
         "file_size",
         F.when(error.isNull(), F.col("p.pages_count")).alias("pages_count"),
         error.alias("error"),

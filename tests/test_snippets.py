@@ -1,6 +1,9 @@
 """Highlighting and snippets: tags wrap whole occurrences and removing them restores the text."""
 
-from quire.operators.highlight import CLOSE_TAG, ELLIPSIS, OPEN_TAG, render
+from quire import jobs
+from quire.operators.highlight import CLOSE_TAG, ELLIPSIS, OPEN_TAG, render, with_text_views
+from quire.operators.matching import SearchIndex, evaluate, prepare_queries, query_frame
+from quire.operators.ranking import top_k
 
 
 def pieces(words):
@@ -95,3 +98,20 @@ def test_window_choice_matches_brute_force():
             spans.append((s, e, rng.randint(0, 3)))
         got = _best_start([{"s": s, "e": e, "leaf": leaf} for s, e, leaf in spans], n, width)
         assert got == best_start_brute(spans, n, width)
+
+
+def test_near_tags_only_occurrences_of_a_group(spark):
+    text = spark.createDataFrame([(1, "alpha beta one two three four five six alpha")], "id bigint, content string")
+    index = SearchIndex.from_text(text)
+    prepared = prepare_queries(query_frame(spark, "NEAR(alpha beta, 0)"), index)
+    hits = top_k(evaluate(prepared, index))
+    row = with_text_views(hits, text, index, prepared=prepared, views=("highlighted",)).first()
+    assert row["highlighted"] == "<b>alpha beta</b> one two three four five six alpha"
+
+
+def test_a_word_search_reads_the_index_once_and_only_its_term(spark, small_dir, capsys):
+    found = jobs.match_term(spark, small_dir, "the")
+    capsys.readouterr()
+    found.explain("formatted")
+    filters = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters") and "term,the" in line]
+    assert len(filters) == 1
