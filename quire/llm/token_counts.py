@@ -134,19 +134,24 @@ class TokenCounter:
         specials = [t["content"] for t in config["added_tokens"]]
         self._special = regex.compile("|".join(map(regex.escape, specials))) if specials else None
         self._memo = WordMemo(self._count, 500_000)
+        self._words = WordMemo(self._count_word)
 
     def count(self, text: str) -> int:
         """Tokens of a text; words between white space do not affect each other."""
+        if self._special and (found := self._special.findall(text)):
+            return len(found) + sum(map(self.count, self._special.split(text)))
+        # One letter at a time, as the tokenizer does: a final sigma is like any other.
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         if len(parts := spaced_pieces(text)) == 1:
             return self._count(text)
         return sum(map(self._memo.__getitem__, parts))
 
     def _count(self, text: str) -> int:
-        if self._special and (found := self._special.findall(text)):
-            return len(found) + sum(map(self._count, self._special.split(text)))
-        # One letter at a time, as the tokenizer does: a final sigma is like any other.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return sum(self._transducer.count("".join([BYTE_SYMBOLS[b] for b in word.encode()])) for word in self._split(text))
+        return sum(map(self._words.__getitem__, self._split(text)))
+
+    def _count_word(self, word: str) -> int:
+        symbols = word if word.isascii() and word.isprintable() else "".join([BYTE_SYMBOLS[b] for b in word.encode()])
+        return self._transducer.count(symbols)
 
     def chunk_map(self, text: str) -> tuple[str, int | None, str]:
         """A chunk's state map: text before the first white space, count up to the last, text after it.

@@ -26,7 +26,7 @@ def rows():
     near = prose(3, 200).split()
     near[10] = "changed"
     texts = [None, "", " \n ", "one two", "One  TWO", prose(3, 200), " ".join(near), prose(3, 200), prose(9), "ab" * 30_000,
-             "ΟΔΟΣ İstanbul é 😀 日本 <|endoftext|> it's 12.5%\r\n\tend ", "line\nline\n" + prose(5), "x\n" + prose(5) + "\nline", prose(5)]
+             "ΟΔΟΣ İstanbul é 😀 日本 <|endoftext|> it's 12.5%\r\n\tend a\x01b", "line\nline\n" + prose(5), "x\n" + prose(5) + "\nline", prose(5)]
     return [(i, t, "en" if i % 2 else None, None, 1, "w") for i, t in enumerate(texts)] + [(13, prose(5), "en", None, 1, "w"), (None, prose(9), None, None, 1, "w")]
 
 
