@@ -20,7 +20,6 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,26 +127,24 @@ def _cross_pairs(floor: float):
     """Pairs of one bucket block whose classes differ and whose signatures may reach ``floor``."""
     least_equal = int(np.floor(BANDS * ROWS * (floor * (1 - COLLISION) + COLLISION)))
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates(["node", "side"])
-        left, right = (group[group["side"].isin(s)] for s in ((0, 2), (1, 2)))
-        same = bool((group["side"] == 2).all())
+    def run(group: pa.Table) -> pa.Table:
+        side = group["side"].to_numpy()
+        nodes, signatures, keys = (group[c].to_pylist() for c in ("node", "signature", "keys"))
+        classes = np.unique(np.array(group["component"].to_pylist(), dtype=object), return_inverse=True)[1]
+        signatures = np.frombuffer(b"".join(signatures), dtype=np.uint8).reshape(len(side), -1)
+        keys = np.frombuffer(b"".join(keys), dtype=np.int64).reshape(len(side), BANDS)
+        band = int(np.flatnonzero(keys[0] == group["bucket"][0].as_py())[0])
+        left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+        same = bool((side == 2).all())
         found = []
-        if len(left) and len(right):
-            codes = pd.factorize(pd.concat([left["component"], right["component"]]))[0]
-            a_class, b_class = codes[: len(left)], codes[len(left):]
-            b = np.frombuffer(b"".join(right["signature"]), dtype=np.uint8).reshape(len(right), -1)
-            a_bands, b_bands = (np.frombuffer(b"".join(x["keys"]), dtype=np.int64).reshape(len(x), BANDS) for x in (left, right))
-            band = int(np.flatnonzero(a_bands[0] == group["bucket"].iloc[0])[0])
-            a_nodes, b_nodes = left["node"].to_numpy(), right["node"].to_numpy()
-            for i, signature in enumerate(left["signature"]):
-                start = i + 1 if same else 0
-                equal = (b[start:] == np.frombuffer(signature, dtype=np.uint8)).sum(axis=1)
-                near = np.flatnonzero((equal >= least_equal) & (b_class[start:] != a_class[i])) + start
-                # A pair that meets in several buckets is passed on by the first of them.
-                for j in near[~(b_bands[near, :band] == a_bands[i, :band]).any(axis=1)]:
-                    found.append((min(a_nodes[i], b_nodes[j]), max(a_nodes[i], b_nodes[j])))
-        return pd.DataFrame(found, columns=["a", "b"])
+        for at, i in enumerate(left):
+            others = right[at + 1 :] if same else right
+            others = others[classes[others] != classes[i]]
+            near = others[(signatures[others] == signatures[i]).sum(axis=1) >= least_equal]
+            # A pair that meets in several buckets is passed on by the first of them.
+            for j in near[~(keys[near, :band] == keys[i, :band]).any(axis=1)]:
+                found.append(sorted((nodes[i], nodes[j])))
+        return pa.table({x: pa.array([pair[k] for pair in found], pa.binary()) for k, x in enumerate("ab")})
 
     return run
 
@@ -204,7 +201,8 @@ def _links(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     first = materialize(_confirmed(near, sets, percent), "links")
     classes = connected_components(first, "a", "b")
 
-    placed = members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # In a bucket of two, one is the hub: that pair has been compared.
+    placed = members.where("size > 2").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     rest = placed.join(mixed.select("bucket"), "bucket").join(signatures.select("node", "signature", "keys"), "node")
     # A bucket of several blocks is compared block by block: side 2 within a block, 0 and 1 between two.
@@ -216,7 +214,7 @@ def _links(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     )
     rest = rest.withColumns({"blocks": blocks, "own": own}).withColumn("p", F.explode(pair))
     rest = rest.select("bucket", "p.*", "node", "component", "signature", "keys")
-    pairs = rest.groupBy("bucket", "i", "j").applyInPandas(_cross_pairs(floor), "a binary, b binary")
+    pairs = rest.groupBy("bucket", "i", "j").applyInArrow(_cross_pairs(floor), "a binary, b binary")
     return first.union(_confirmed(pairs, sets, percent))
 
 
