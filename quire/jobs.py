@@ -18,6 +18,7 @@ from quire.operators import index as idx
 from quire.operators import ranking as rk
 from quire.operators.highlight import with_text_views
 from quire.operators.matching import SearchIndex, evaluate, match_leaves, prepare_queries, query_frame
+from quire.plans import coverage as cov
 from quire.plans import ingest as ing
 from quire.plans import maintenance as mnt
 from quire.plans import retry as rty
@@ -579,3 +580,26 @@ def rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     _, rejected = srch.request_pages(t.search_requests, t.doc_catalog, t.doc_text, _index(t))
     return rejected
+
+
+def query_plan_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed leaves of each distinct search query with their terms, to see why it matches what it does."""
+    t = Tables(spark, data_dir)
+    return srch.query_plan_terms(t.search_requests, _index(t))
+
+
+def index_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the postings and the prefix postings, and report the rows and bytes of both tables."""
+    out = new_run_dir(spark, "index")
+    paths = {name: f"{out}/{name}" for name in ("postings", "prefix_postings")}
+    idx.write_postings(idx.postings_from_text(Tables(spark, data_dir).doc_text), paths["postings"])
+    postings = idx.read_postings(spark, paths["postings"])
+    idx.write_postings(idx.build_prefix_postings(postings), paths["prefix_postings"], key="prefix")
+    rows = [idx.read_postings(spark, path).agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name)) for name, path in paths.items()]
+    return rows[0].unionByName(rows[1]).join(cat.stored_size(spark, paths), "table_name").select("table_name", "rows", "bytes")
+
+
+def archive_coverage(spark: SparkSession, data_dir: str, root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
+    """How much of each archive is stored, pending, failed or lost, so that gaps and vanished archives stand out."""
+    t = Tables(spark, data_dir)
+    return cov.archive_coverage(t.archive_files, t.pdf_members, t.deny_list, t.doc_catalog, root)
