@@ -39,7 +39,7 @@ SPLIT_PATTERN = (
 MEMO_PARTS = 400_000
 MEMO_CHARS = 64
 #: Bytes of text, or ids, that are worked on together.
-SLICE = 1_000_000
+SLICE = 4_000_000
 
 
 class RankQueue:
@@ -92,6 +92,7 @@ class ByteBpe:
         self._queue = RankQueue(self._width)
         self._split = regex.compile(pattern).findall
         self._memo: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
         splits = [
             (ranks[token[:i]], ranks[token[i:]], rank)
             for token, rank in ranks.items()
@@ -202,14 +203,22 @@ class ByteBpe:
 
     def _learn(self, parts: list[str]) -> None:
         pieces = [self._split(part) for part in parts]
-        distinct = list(set().union(*pieces))
-        encoded = [p.encode() for p in distinct]
-        known = {p: self._ranks.get(e) for p, e in zip(distinct, encoded, strict=True)}
-        ids = {p: rank.to_bytes(4, sys.byteorder) for p, rank in known.items() if rank is not None}
-        rest = [(p, e) for p, e in zip(distinct, encoded, strict=True) if known[p] is None]
+        if len(self._pieces) > MEMO_PARTS:
+            self._pieces.clear()
+        ids = self._pieces
+        new = list(set().union(*pieces).difference(ids))
+        rest = []
+        for piece, encoded in zip(new, map(str.encode, new), strict=True):
+            if (rank := self._ranks.get(encoded)) is None:
+                rest.append((piece, encoded))
+            else:
+                ids[piece] = rank.to_bytes(4, sys.byteorder)
         ids.update(zip([p for p, _ in rest], self.merge([e for _, e in rest]), strict=True))
         for part, found in zip(parts, pieces, strict=True):
-            self._memo[part] = b"".join([ids[p] for p in found])
+            self._memo[part] = ids[found[0]] if len(found) == 1 else b"".join([ids[p] for p in found])
+        for piece in new:
+            if len(piece) > MEMO_CHARS:
+                del ids[piece]
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self._bytes.__getitem__, ids))
