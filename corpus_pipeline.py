@@ -12,6 +12,9 @@ from quire.llm import byte_bpe, decontaminate, line_dedup, near_dedup, toxicity
 from quire.llm.queries import TOXIC, table, tokenizer, toxic_lexicon
 from quire.session import materialize
 
+#: Percentage of shared shingles from which documents are near duplicates.
+NEAR = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the lexicon does not call toxic."""
@@ -29,7 +32,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near duplicates: the one with the smallest id."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
+    kept = near_dedup.near_duplicates(docs, percent=NEAR).where("kept").select(F.col("doc_id").alias("_id")).distinct()
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
 
 

@@ -3,15 +3,15 @@
 A document's set holds its distinct five-word shingles.  Documents are linked when their sets' Jaccard
 similarity reaches a threshold, and a class is what links connect.  The steps:
 
-1. Each set gets ``BANDS * ROWS`` minima.  The lowest byte of every minimum is packed into a signature,
-   and each band of ``ROWS`` whole minima gives one bucket key.  Documents with equal sets share one node.
+1. Each set gets ``MINIMA`` minima.  The lowest byte of every minimum is packed into a signature,
+   and each band of several whole minima gives one bucket key.  Documents with equal sets share one node.
 2. In every bucket, the members are compared with the one that meets most others.  The signatures'
    equal bytes, corrected for chance collisions, estimate the similarity; pairs that may reach the threshold
    are confirmed on the full sets.  This joins most of a large group with one comparison per member.
 3. The pairs of a bucket that are still in different classes are estimated from the signatures, in
    blocks of bounded size, and only those that may reach the threshold go on to be confirmed.
 
-A pair at the threshold of 0.85 shares no bucket with a probability of about 1e-5.
+The bands follow the threshold: a pair at it shares no bucket with a probability of at most ``MISS``.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ from quire.llm.words import ASCII_LOWER, WordMemo, encoded_texts, hash64, mix, w
 from quire.session import materialize, ship_package
 
 SHINGLE = 5
-BANDS, ROWS = 36, 8
+MINIMA = 288
+#: Most minima of a band, and the chance that a pair at the threshold may have to share no band.
+MOST_ROWS, MISS = 8, 1.1e-5
 #: Chance that the kept byte of two different minima agrees.
 COLLISION = 1 / 256
 #: An estimate may fall short of the threshold by so much: over three standard errors of 288 minima.
@@ -37,10 +39,20 @@ MARGIN = 0.07
 #: Members of a bucket that one task compares with as many others at a time.
 BLOCK = 2048
 
-_FACTORS = np.random.default_rng(20).integers(0, 2**32, (2, BANDS * ROWS, 1), dtype=np.uint32)
+_FACTORS = np.random.default_rng(20).integers(0, 2**32, (2, MINIMA, 1), dtype=np.uint32)
 _FACTORS[0] |= 1
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and minima of each, as many minima a band as ``MISS`` allows."""
+    for rows in range(MOST_ROWS, 0, -1):
+        apart = 1 - (percent / 100) ** rows
+        for bands in range(1, MINIMA // rows + 1):
+            if apart**bands <= MISS:
+                return bands, rows
+    return MINIMA, 1
+
+
 def shingle_set(text: bytes, memo: WordMemo, size: int = SHINGLE) -> np.ndarray:
     """The sorted distinct shingle hashes of a text; a text with fewer words is one shingle."""
     words = text.translate(ASCII_LOWER).split()
@@ -53,7 +65,7 @@ def shingle_set(text: bytes, memo: WordMemo, size: int = SHINGLE) -> np.ndarray:
 def minima(shingles: np.ndarray) -> np.ndarray:
     """The minimum of the shingles under each of the hash functions."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(BANDS * ROWS, 2**32 - 1, dtype=np.uint32)
+    least = np.full(MINIMA, 2**32 - 1, dtype=np.uint32)
     for at in range(0, len(low), 2048):
         values = _FACTORS[0] * low[None, at : at + 2048]
         values ^= _FACTORS[1]
@@ -66,31 +78,34 @@ def similarity(equal_bytes: np.ndarray | float) -> np.ndarray | float:
     return (equal_bytes - COLLISION) / (1 - COLLISION)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    memo = WordMemo(hash64)
-    for batch in batches:
-        nodes, sizes, signatures, bands, packed = [], [], [], [], []
-        for text in encoded_texts(batch.column("text")):
-            shingles = shingle_set(text, memo)
-            sizes.append(len(shingles))
-            if not len(shingles):
-                for column in (nodes, signatures, bands, packed):
-                    column.append(None)
-                continue
-            nodes.append(blake2b(shingles.tobytes(), digest_size=16).digest())
-            least = minima(shingles)
-            signatures.append(least.astype(np.uint8).tobytes())
-            keys = least.reshape(BANDS, ROWS).astype(np.uint64)
-            key = np.arange(BANDS, dtype=np.uint64)
-            for k in range(ROWS):
-                key = mix(key * np.uint64(31) + keys[:, k])
-            bands.append(key.view(np.int64))
-            packed.append(key.tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()),
-             pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(packed, pa.binary())],
-            names=["doc_id", "n_shingles", "node", "signature", "bands", "keys"],
-        )
+def _sketch(n_bands: int, rows: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = WordMemo(hash64)
+        for batch in batches:
+            nodes, sizes, signatures, bands, packed = [], [], [], [], []
+            for text in encoded_texts(batch.column("text")):
+                shingles = shingle_set(text, memo)
+                sizes.append(len(shingles))
+                if not len(shingles):
+                    for column in (nodes, signatures, bands, packed):
+                        column.append(None)
+                    continue
+                nodes.append(blake2b(shingles.tobytes(), digest_size=16).digest())
+                least = minima(shingles)
+                signatures.append(least.astype(np.uint8).tobytes())
+                keys = least[: n_bands * rows].reshape(n_bands, rows).astype(np.uint64)
+                key = np.arange(n_bands, dtype=np.uint64)
+                for k in range(rows):
+                    key = mix(key * np.uint64(31) + keys[:, k])
+                bands.append(key.view(np.int64))
+                packed.append(key.tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()),
+                 pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(packed, pa.binary())],
+                names=["doc_id", "n_shingles", "node", "signature", "bands", "keys"],
+            )
+
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +119,7 @@ def _estimated(floor: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(f"signature_{x}").to_pylist()), dtype=np.uint8) for x in "ab")
-            equal = (a == b).reshape(-1, BANDS * ROWS).mean(axis=1)
+            equal = (a == b).reshape(-1, MINIMA).mean(axis=1)
             yield batch.select(["a", "b"]).filter(pa.array(similarity(equal) >= floor))
 
     return run
@@ -125,14 +140,14 @@ def _confirm(percent: int):
 
 def _cross_pairs(floor: float):
     """Pairs of one bucket block whose classes differ and whose signatures may reach ``floor``."""
-    least_equal = int(np.floor(BANDS * ROWS * (floor * (1 - COLLISION) + COLLISION)))
+    least_equal = int(np.floor(MINIMA * (floor * (1 - COLLISION) + COLLISION)))
 
     def run(group: pa.Table) -> pa.Table:
         side = group["side"].to_numpy()
         nodes, signatures, keys = (group[c].to_pylist() for c in ("node", "signature", "keys"))
         classes = np.unique(np.array(group["component"].to_pylist(), dtype=object), return_inverse=True)[1]
         signatures = np.frombuffer(b"".join(signatures), dtype=np.uint8).reshape(len(side), -1)
-        keys = np.frombuffer(b"".join(keys), dtype=np.int64).reshape(len(side), BANDS)
+        keys = np.frombuffer(b"".join(keys), dtype=np.int64).reshape(len(side), -1)
         band = int(np.flatnonzero(keys[0] == group["bucket"][0].as_py())[0])
         left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
         same = bool((side == 2).all())
@@ -161,7 +176,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sketches = materialize(
-        docs.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, node binary, signature binary, bands array<bigint>, keys binary"), "sketches"
+        docs.mapInArrow(_sketch(*banding(percent)), "doc_id bigint, n_shingles bigint, node binary, signature binary, bands array<bigint>, keys binary"), "sketches"
     )
     links = _links(docs, sketches, percent)
     classes = connected_components(links, "a", "b")

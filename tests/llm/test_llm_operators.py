@@ -10,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quire.llm import byte_bpe, chat, decontaminate, licenses, line_dedup, near_dedup, pii, quality, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, row long, window string"
@@ -79,6 +80,15 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_pipeline_drops_copies_from_four_fifths(spark):
+    # Every changed word changes five of 196 shingles: 4 changes leave a similarity of 0.81, and 5 one of 0.77.
+    words = [[f"d{d}w{i}" for i in range(200)] for d in range(40)]
+    changed = [["new" if i % 30 == 20 and i < 30 * (4 + d % 2) else w for i, w in enumerate(ws)] for d, ws in enumerate(words)]
+    docs = spark.createDataFrame([(i, " ".join(ws)) for i, ws in enumerate(words + changed)], "doc_id long, text string")
+    kept = {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert kept == set(range(40)) | {40 + d for d in range(40) if d % 2}
+
+
 def test_later_copies_of_runs_go(docs, empty):
     out = {r["doc_id"]: r for r in line_dedup.remove_repeated_runs(docs).where("doc_id is not null").collect()}
     assert out[11]["text"] == "line\nline\n" + prose(5)
