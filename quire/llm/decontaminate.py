@@ -51,10 +51,10 @@ def _word_value(word: bytes) -> int:
     return hash64(text.lower().encode()) & ~15 | marks
 
 
-def template(text: bytes, memo: WordMemo) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """The template words of a text as hashes, which of them are placeholders, and the words themselves.
+def template(text: bytes, memo: WordMemo) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """The template words of a text as hashes, which of them are placeholders, which may be names, and the words themselves.
 
-    A name is a capitalised word within a sentence; a unit counts only after a number.
+    A name is a capitalised word within a sentence; one that begins a sentence may be a name.  A unit counts only after a number.
     """
     words = text.split()
     values = np.fromiter(map(memo.__getitem__, words), dtype=np.uint64, count=len(words))
@@ -62,29 +62,42 @@ def template(text: bytes, memo: WordMemo) -> tuple[np.ndarray, np.ndarray, list[
     values = values & ~np.uint64(15)
     before = np.append(np.uint8(_STOP), marks[:-1])[: len(marks)]
     number = marks & _IS_NUMBER > 0
-    name = (marks & _CAPITAL > 0) & (before & _STOP == 0)
+    capital = marks & _CAPITAL > 0
+    name = capital & (before & _STOP == 0)
     unit = (marks & _IS_UNIT > 0) & (before & _IS_NUMBER > 0)
     for slots, kind in ((name, NAME), (unit, UNIT), (number, NUMBER)):
         values[slots] = np.uint64(kind)
-    return values, name | unit | number, words
+    open_ = name | unit | number
+    return values, open_, capital & ~open_, words
 
 
 def _windows(sieve_of):
-    """Rows for the windows of each text; with a sieve, only for those that may be in the benchmark."""
+    """Rows for the windows of each text; with a sieve, only for those that may be in the benchmark.
+
+    A window in which a word begins a sentence and may be a name comes twice: with the word as it is, and ``named``, with a placeholder.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, sieve = WordMemo(_word_value), sieve_of() if sieve_of else None
         for batch in batches:
-            rows, at, hashes, slots, sizes = [], [], [], [], []
+            rows, at, hashes, slots, named, sizes = [], [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
-                values, open_, words = template((text.as_py() or "").encode(), memo)
-                windows = window_hashes(values, WINDOW)
-                found = np.arange(len(windows)) if sieve is None else np.flatnonzero(sieve[windows >> np.uint64(64 - SIEVE_BITS)])
-                for i in found.tolist():
-                    rows.append(row), at.append(i), hashes.append(int(windows[i].view(np.int64))), sizes.append(len(windows))
-                    slots.append([_EDGE.sub(b"", words[k]).decode("utf-8", "replace").lower() for k in range(i, min(i + WINDOW, len(words))) if open_[k]])
+                values, open_, maybe, words = template((text.as_py() or "").encode(), memo)
+                n = max(0, len(values) - WINDOW + 1)
+                # Both versions of the text in a row, without the windows that reach from one into the other.
+                windows = window_hashes(np.append(values, np.where(maybe, np.uint64(NAME), values)), WINDOW)
+                windows = np.append(windows[:n], windows[len(values) :])
+                found = np.append(np.ones(n, dtype=bool), windows[n:] != windows[:n])
+                if sieve is not None:
+                    found &= sieve[windows >> np.uint64(64 - SIEVE_BITS)]
+                for i in np.flatnonzero(found).tolist():
+                    again, start = divmod(i, n)
+                    kept = open_ | maybe if again else open_
+                    rows.append(row), at.append(start), hashes.append(int(windows[i].view(np.int64))), named.append(again > 0), sizes.append(n)
+                    slots.append([_EDGE.sub(b"", words[k]).decode("utf-8", "replace").lower() for k in range(start, start + WINDOW) if kept[k]])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(at, pa.int32()), pa.array(hashes, pa.int64()),
-                 pa.array(slots, pa.list_(pa.string())), pa.array(sizes, pa.int32())], names=["id", "at", "window", "slots", "n"])
+                [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(at, pa.int32()),
+                 pa.array(hashes, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(named, pa.bool_()), pa.array(sizes, pa.int32())],
+                names=["id", "at", "window", "slots", "named", "n"])
 
     return run
 
@@ -99,7 +112,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     """
     spark = docs.sparkSession
     ship_package(spark)
-    schema = "id bigint, at int, window bigint, slots array<string>, n int"
+    schema = "id bigint, at int, window bigint, slots array<string>, named boolean, n int"
     items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).where(F.size(F.split("text", r"\s+")) >= WINDOW)
     items = materialize(items.mapInArrow(_windows(None), schema), "windows")
     # One row for each place in use, at most the sieve's fixed size.

@@ -157,6 +157,14 @@ def test_reparameterised_questions(spark, docs, empty):
     assert decontaminate.find_contamination(docs, bench).count() == 0 == decontaminate.find_contamination(empty, bench).count()
 
 
+def test_questions_that_begin_with_names(spark):
+    item = "Anna has 5 apples. Anna gives 2 apples to Tom. How many apples does Anna have left?"
+    rows = [(1, item.replace("Anna", "Ben")), (2, item)]
+    bench = spark.createDataFrame([(9, item)], "item_id long, text string")
+    got = {r["doc_id"]: r["exact"] for r in decontaminate.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()}
+    assert got == {1: False, 2: True}
+
+
 def test_chat_turns_without_markers_are_recovered(spark, empty):
     # The dialogues are made up for the test.
     def lines(i, marked):
