@@ -159,12 +159,21 @@ def test_reparameterised_questions(spark, docs, empty):
 
 def test_questions_that_begin_with_names(spark):
     item = "Anna has 5 apples. Anna gives 2 apples to Tom. How many apples does Anna have left?"
-    rows = [(1, item.replace("Anna", "Ben")), (2, item)]
+    rows = [(1, item.replace("Anna", "Ben")), (2, item.lower().replace("anna", "Anna").replace("tom", "Tom")), (3, item.replace("Anna gives", "Eve gives"))]
     bench = spark.createDataFrame([(9, item)], "item_id long, text string")
     got = {r["doc_id"]: r["exact"] for r in decontaminate.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()}
     assert got == {1: False, 2: True}
 
 
+def test_several_variants_of_a_question_in_one_text(spark):
+    item = "A farmer named Tom sells 12 apples to Mary for 3 dollars and then 12 more to a friend"
+    variants = [item.replace("12", n).replace("Tom", name) for n, name in (("40", "Bob"), ("55", "Jim"))]
+    rows = [(1, ". ".join(variants)), (2, ". ".join([*variants, item])), (3, variants[0].replace("apples to", "fresh apples to"))]
+    bench = spark.createDataFrame([(9, item)], "item_id long, text string")
+    got = {r["doc_id"]: (r["coverage"], r["exact"]) for r in decontaminate.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), bench, coverage=0.3).collect()}
+    assert got[1] == (1, False) and got[2] == (1, True) and 0.3 < got[3][0] < 1
+
+
 def test_chat_turns_without_markers_are_recovered(spark, empty):
     # The dialogues are made up for the test.
     def lines(i, marked):
