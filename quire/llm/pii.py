@@ -90,16 +90,17 @@ def _terms(text: Column) -> Column:
 
 
 def revealing_terms(docs: DataFrame, holders: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
-    """Rows ``doc_id, key, terms``: words to hide in each of ``holders``, the documents with ``spans``.
+    """Rows ``doc_id, key, terms``: words to hide in each of ``docs``, found beside the ``spans`` of ``holders``.
 
+    A word that tells whom a text is about does so in every text, so it is hidden in those without an identifier too.
     Documents with the same text count once, so that copies don't make every word beside an identifier look telling.
     """
-    beside = holders.select("doc_id", "key", F.explode("spans").alias("s"), "text")
+    beside = holders.select("key", F.explode("spans").alias("s"), "text")
     start = F.greatest(F.col("s.start") - CONTEXT, F.lit(0))
     before = F.regexp_replace(F.substring("text", start + 1, F.col("s.start") - start), r"^\S+", "")
     after = F.regexp_replace(F.substring("text", F.col("s.end") + 1, F.lit(CONTEXT)), r"\S+$", "")
     context = F.concat_ws(" ", before, after)
-    beside = materialize(beside.select("doc_id", "key", F.concat_ws(":", "s.kind", "s.value").alias("entity"), F.explode(_terms(context)).alias("term")).distinct(), "contexts")
+    beside = beside.select("key", F.concat_ws(":", "s.kind", "s.value").alias("entity"), F.explode(_terms(context)).alias("term")).distinct()
     joint = beside.groupBy("entity", "term").agg(F.countDistinct("key").alias("both")).where(F.col("both") >= support)
     joint = materialize(joint, "candidates")
 
@@ -113,15 +114,16 @@ def revealing_terms(docs: DataFrame, holders: DataFrame, disclosure: float = DIS
     if bits:
         sieve = F.lit([bits.get(i, 0) for i in range(SIEVE_BITS // 64)]).cast("array<bigint>")
         hit = lambda w: F.getbit(F.get(sieve, F.shiftright(F.pmod(F.xxhash64(w), F.lit(SIEVE_BITS)), 6).cast("int")), F.pmod(F.xxhash64(w), F.lit(64)).cast("int")) == 1
-        seen = computed(docs.select("key", "text"), terms=_terms(F.col("text"))).select("key", F.explode(F.filter("terms", hit)).alias("term"))
+        seen = computed(docs.select("doc_id", "key", "text"), terms=_terms(F.col("text"))).select("doc_id", "key", F.explode(F.filter("terms", hit)).alias("term"))
     else:
-        seen = docs.select("key", F.lit("").alias("term")).where("false")
-    terms = seen.join(joint.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.countDistinct("key").alias("n_term"))
+        seen = docs.select("doc_id", "key", F.lit("").alias("term")).where("false")
+    seen = materialize(seen.join(joint.select("term").distinct(), "term", "left_semi"), "seen")
+    terms = seen.groupBy("term").agg(F.countDistinct("key").alias("n_term"))
     total = docs.agg(F.countDistinct("key").alias("n"))
     weighed = joint.join(terms, "term").join(entities, "entity").join(F.broadcast(total))
     told = F.log(F.col("both") * F.col("n") / (F.col("n_term") * F.col("n_entity")))
-    telling = weighed.where((told > 0) & (told >= disclosure * F.log(F.col("n") / F.col("n_entity")))).select("entity", "term")
-    return beside.join(telling, ["entity", "term"]).groupBy("doc_id", "key").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    telling = weighed.where((told > 0) & (told >= disclosure * F.log(F.col("n") / F.col("n_entity")))).select("term").distinct()
+    return seen.join(telling, "term").groupBy("doc_id", "key").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:

@@ -126,6 +126,16 @@ def test_personal_data(spark, docs, empty):
     assert pii.find_personal_data(docs).count() == docs.count() and pii.find_personal_data(empty).count() == 0
 
 
+def test_telling_names_are_hidden_in_all_texts(spark):
+    # The people and the address are made up for the test.
+    texts = ["We saw Marta at marta@mail.example then", "They saw Marta at marta@mail.example now", "Then Marta left"]
+    texts += [f"We they saw at then now {WORDS[i]}" for i in range(400)]
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    out = {r["doc_id"]: r["sanitized"] for r in found.where("doc_id < 10").collect()}
+    assert out[2] == "Then [TERM] left"
+    assert out[0] == "We saw [TERM] at [EMAIL] then" and out[3] == texts[3]
+
+
 def test_quality_rejects_outliers(spark, docs, empty):
     rows = [(i, prose(i, 80 + i % 50), "en", "a") for i in range(300)]
     rows += [(1000, " | ".join(WORDS[:90]), "en", "a"), (1001, None, None, None), (1002, "same words here " * 40, "en", "a")]
