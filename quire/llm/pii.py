@@ -85,8 +85,9 @@ def _with_identifiers(docs: DataFrame) -> DataFrame:
 
 
 def _terms(text: Column) -> Column:
-    """The distinct words of a text that are weighed: four letters and more, in lower case."""
-    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), lambda w: F.length(w) > 3)
+    """The distinct words of a text, in lower case."""
+    # In lower case, the dotted capital I would be two characters, which no pattern finds in the text.
+    return F.array_remove(F.array_distinct(F.split(F.lower(F.translate(text, "İ", "i")), r"[^\p{L}]+")), "")
 
 
 def revealing_terms(docs: DataFrame, holders: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
@@ -141,7 +142,7 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     holders = materialize(found.where(F.size("spans") > 0), "identifiers")
     terms = broadcast_if_small(materialize(revealing_terms(rows, holders, disclosure), "terms")).select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "terms")
     joined = found.join(terms, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
-    pattern = F.concat(F.lit(r"(?i)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     matches, around = _places(F.col("text"), F.coalesce(pattern, F.lit("$")), F.col("terms").isNotNull())
     joined = computed(joined, found=matches, around=around)
     joined = computed(joined, more=F.coalesce(_spans(TERM, len(KINDS), "found", "around"), F.array()))

@@ -128,12 +128,14 @@ def test_personal_data(spark, docs, empty):
 
 def test_telling_names_are_hidden_in_all_texts(spark):
     # The people and the address are made up for the test.
-    texts = ["We saw Marta at marta@mail.example then", "They saw Marta at marta@mail.example now", "Then Marta left"]
+    texts = ["We saw Özlem at ozlem@mail.example then", "They saw Özlem at ozlem@mail.example now", "Then ÖZLEM left"]
+    texts += ["We saw Ann at a.lee@mail.example then", "They saw Ann at a.lee@mail.example now", "Now Ann left Annecy"]
+    texts += ["We saw İrem at irem@mail.example then", "They saw İrem at irem@mail.example now", "Now İrem left"]
     texts += [f"We they saw at then now {WORDS[i]}" for i in range(400)]
     found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     out = {r["doc_id"]: r["sanitized"] for r in found.where("doc_id < 10").collect()}
-    assert out[2] == "Then [TERM] left"
-    assert out[0] == "We saw [TERM] at [EMAIL] then" and out[3] == texts[3]
+    assert out[2] == "Then [TERM] left" and out[5] == "Now [TERM] left Annecy" and out[8] == "Now [TERM] left"
+    assert out[0] == "We saw [TERM] at [EMAIL] then" and out[9] == texts[9]
 
 
 def test_quality_rejects_outliers(spark, docs, empty):
