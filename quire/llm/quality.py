@@ -26,7 +26,7 @@ FEATURES = ["word_length", "symbols", "repeats", "duplicate_lines", "capitals"]
 FLOOR = np.array([0.06, 0.04, 0.2, 0.2, 0.08])
 #: Share of a group's texts that the centre and covariance are made from, and number of steps.
 SUPPORT, STEPS = 0.75, 4
-#: Least texts of a group; smaller ones are judged with all texts of their language, then with all texts.
+#: Least texts of a group; those of smaller ones are judged by all texts of their language, or else by all texts.
 LEAST_GROUP = 200
 #: Squared distance from which a text is rejected, in units in which half of a normal group lies within ``MEDIAN``.
 CUTOFF, MEDIAN = 30.0, 4.35
@@ -123,12 +123,16 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     stats = materialize(rows.mapInArrow(_statistics, schema).withColumn("base_failed", failed), "statistics")
 
     fit = stats.where(~F.col("base_failed"))
-    pair = F.to_json(F.struct("lang", "source"))
+    # The level keeps a null source apart from no source.
+    pair, whole = F.to_json(F.struct(F.lit(2).alias("level"), "lang", "source")), F.to_json(F.struct(F.lit(1).alias("level"), "lang"))
     sizes = fit.groupBy("lang", "source").count()
     by_lang = sizes.groupBy("lang").agg(F.sum("count").alias("in_lang")).withColumnRenamed("lang", "l")
-    group = F.when(F.col("count") >= LEAST_GROUP, pair).when(F.col("in_lang") >= LEAST_GROUP, F.to_json(F.struct("lang"))).otherwise("")
-    groups = sizes.join(by_lang, F.col("lang").eqNullSafe(F.col("l")), "left").select(F.col("lang").alias("l"), F.col("source").alias("s"), group.alias("group"))
-    fit = materialize(fit.join(groups, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).select("group", *FEATURES), "vectors")
+    group = F.when(F.col("count") >= LEAST_GROUP, pair).when(F.col("in_lang") >= LEAST_GROUP, whole).otherwise("")
+    groups = sizes.join(by_lang, F.col("lang").eqNullSafe(F.col("l")), "left").select(F.col("lang").alias("l"), F.col("source").alias("s"), group.alias("group"), F.array(pair, whole, F.lit("")).alias("levels"))
+    groups = materialize(groups, "groups")
+    # A group is estimated from all its texts, also from those that a smaller group judges.
+    members = groups.select("l", "s", F.explode("levels").alias("group")).join(groups.select("group").distinct(), "group", "left_semi")
+    fit = materialize(fit.join(members, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).select("group", *FEATURES), "vectors")
 
     middle = fit.groupBy("group").agg(*[F.percentile_approx(f, 0.5, 1000).alias(f) for f in FEATURES])
     start = F.array(*[F.lit(float(x)) for x in np.diag(1 / FLOOR**2).ravel()])
@@ -139,7 +143,7 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
         shape = _shape(near.join(edge, "group").where("d <= edge"))
     scale = fit.join(shape, "group").select("group", _squared().alias("d")).groupBy("group").agg(F.percentile_approx("d", 0.5, 1000).alias("half"))
     # A group whose texts are all alike must not turn small differences into large ones.
-    shape = materialize(shape.join(scale, "group").join(groups, "group").withColumn("scale", MEDIAN / F.greatest("half", F.lit(MEDIAN))), "shapes")
+    shape = materialize(shape.join(scale, "group").join(groups.drop("levels"), "group").withColumn("scale", MEDIAN / F.greatest("half", F.lit(MEDIAN))), "shapes")
 
     judged = stats.join(shape, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
     distance = F.when(~F.col("base_failed"), _squared() * F.col("scale"))

@@ -148,6 +148,13 @@ def test_quality_rejects_outliers(spark, docs, empty):
     assert quality.judge_quality(docs).count() == docs.count() and quality.judge_quality(empty).count() == 0
 
 
+def test_outliers_of_small_sources_are_judged_by_their_language(spark):
+    rows = [(i, prose(i, 80 + i % 50), "en", None) for i in range(300)]
+    rows += [(1000, " | ".join(WORDS[:90]), "en", "b"), (1001, prose(7, 90), "en", "b"), (1002, " | ".join(WORDS[:90]), "de", "c"), (1003, prose(8, 90), None, None)]
+    out = {r["doc_id"]: r["kept"] for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert all(out[i] for i in range(300)) and [out[i] for i in range(1000, 1004)] == [False, True, False, True]
+
+
 def test_toxicity_on_held_out_texts(spark, docs, empty):
     # Made-up insults stand in for a lexicon.
     rows = [(i, prose(i) + (" you grobnik" if i % 4 == 0 else " you friend"), int(i % 4 == 0)) for i in range(200)]
