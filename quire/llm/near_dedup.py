@@ -12,12 +12,14 @@ similarity reaches a threshold, and a class is what links connect.  The steps:
    blocks of bounded size, and only those that may reach the threshold go on to be confirmed.
 
 The bands follow the threshold: a pair at it shares no bucket with a probability of at most ``MISS``.
+The estimate drops it with at most the same probability, so that at most 2.2e-5 of such pairs are lost in all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,10 @@ from quire.session import materialize, ship_package
 
 SHINGLE = 5
 MINIMA = 288
-#: Most minima of a band, and the chance that a pair at the threshold may have to share no band.
+#: Most minima of a band, and the chance that the bands, and the estimate likewise, may have to lose a pair at the threshold.
 MOST_ROWS, MISS = 8, 1.1e-5
 #: Chance that the kept byte of two different minima agrees.
 COLLISION = 1 / 256
-#: An estimate may fall short of the threshold by so much: over three standard errors of 288 minima.
-MARGIN = 0.07
 #: Members of a bucket that one task compares with as many others at a time.
 BLOCK = 2048
 
@@ -73,9 +73,15 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def similarity(equal_bytes: np.ndarray | float) -> np.ndarray | float:
-    """The similarity that a share of equal signature bytes stands for."""
-    return (equal_bytes - COLLISION) / (1 - COLLISION)
+def least_equal(percent: int) -> int:
+    """The equal signature bytes that a pair at the threshold has at least, but for a chance of at most ``MISS``."""
+    share = percent / 100 * (1 - COLLISION) + COLLISION
+    below = 0.0
+    for k in range(MINIMA):
+        below += comb(MINIMA, k) * share**k * (1 - share) ** (MINIMA - k)
+        if below > MISS:
+            return k
+    return MINIMA
 
 
 def _sketch(n_bands: int, rows: int):
@@ -115,12 +121,12 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
 
-def _estimated(floor: float):
+def _estimated(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(f"signature_{x}").to_pylist()), dtype=np.uint8) for x in "ab")
-            equal = (a == b).reshape(-1, MINIMA).mean(axis=1)
-            yield batch.select(["a", "b"]).filter(pa.array(similarity(equal) >= floor))
+            equal = (a == b).reshape(-1, MINIMA).sum(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array(equal >= least))
 
     return run
 
@@ -138,10 +144,8 @@ def _confirm(percent: int):
     return run
 
 
-def _cross_pairs(floor: float):
-    """Pairs of one bucket block whose classes differ and whose signatures may reach ``floor``."""
-    least_equal = int(np.floor(MINIMA * (floor * (1 - COLLISION) + COLLISION)))
-
+def _cross_pairs(least: int):
+    """Pairs of one bucket block whose classes differ and whose signatures have ``least`` equal bytes."""
     def run(group: pa.Table) -> pa.Table:
         side = group["side"].to_numpy()
         nodes, signatures, keys = (group[c].to_pylist() for c in ("node", "signature", "keys"))
@@ -155,7 +159,7 @@ def _cross_pairs(floor: float):
         for at, i in enumerate(left):
             others = right[at + 1 :] if same else right
             others = others[classes[others] != classes[i]]
-            near = others[(signatures[others] == signatures[i]).sum(axis=1) >= least_equal]
+            near = others[(signatures[others] == signatures[i]).sum(axis=1) >= least]
             # A pair that meets in several buckets is passed on by the first of them.
             for j in near[~(keys[near, :band] == keys[i, :band]).any(axis=1)]:
                 found.append(sorted((nodes[i], nodes[j])))
@@ -192,7 +196,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def _links(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Confirmed links ``a, b`` between nodes, enough of them to connect every class."""
-    floor = percent / 100 - MARGIN
+    least = least_equal(percent)
     members = sketches.where("node is not null").select("node", F.explode("bands").alias("bucket")).distinct()
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialize(members.join(shared, "bucket"), "members")
@@ -212,7 +216,7 @@ def _links(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     sets = materialize(sets, "sets")
 
     a, b = (signatures.select(F.col("node").alias(x), F.col("signature").alias(f"signature_{x}")) for x in "ab")
-    near = star.join(a, "a").join(b, "b").mapInArrow(_estimated(floor), "a binary, b binary")
+    near = star.join(a, "a").join(b, "b").mapInArrow(_estimated(least), "a binary, b binary")
     first = materialize(_confirmed(near, sets, percent), "links")
     classes = connected_components(first, "a", "b")
 
@@ -229,7 +233,7 @@ def _links(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     )
     rest = rest.withColumns({"blocks": blocks, "own": own}).withColumn("p", F.explode(pair))
     rest = rest.select("bucket", "p.*", "node", "component", "signature", "keys")
-    pairs = rest.groupBy("bucket", "i", "j").applyInArrow(_cross_pairs(floor), "a binary, b binary")
+    pairs = rest.groupBy("bucket", "i", "j").applyInArrow(_cross_pairs(least), "a binary, b binary")
     return first.union(_confirmed(pairs, sets, percent))
 
 

@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -80,6 +81,13 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_estimates_keep_pairs_at_the_threshold(percent):
+    share = percent / 100 + (1 - percent / 100) / 256
+    equal = np.random.default_rng(1).binomial(near_dedup.MINIMA, share, 1_000_000)
+    assert (equal < near_dedup.least_equal(percent)).sum() < 30
+
+
 def test_pipeline_drops_copies_from_four_fifths(spark):
     # Every changed word changes five of 196 shingles: 4 changes leave a similarity of 0.81, and 5 one of 0.77.
     words = [[f"d{d}w{i}" for i in range(200)] for d in range(40)]
