@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import byte_bpe, decontaminate, licenses, line_dedup, near_dedup, pii, quality, token_counts, toxicity
+from quire.llm import byte_bpe, decontaminate, licenses, line_dedup, near_dedup, pii, quality, secrets, token_counts, toxicity
 
 #: Probability from which a text is called toxic.
 TOXIC = 0.7
@@ -87,3 +87,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_dedup.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of secrets in each document, and their number by kind."""
+    found = secrets.find_secrets(table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != secrets.RANDOM)
+    counts = [_count(kind) for kind, *_ in secrets.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(pii.listed(base), 256).alias("base_sha256"), pii.listed(F.col("spans")).alias("spans"))
