@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import byte_bpe, decontaminate, licenses, line_dedup, near_dedup, pii, quality, secrets, token_counts, toxicity
+from quire.session import materialize
 
 #: Probability from which a text is called toxic.
 TOXIC = 0.7
@@ -28,8 +29,11 @@ def held_out() -> Column:
 
 
 def toxic_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
-    known = labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
-    return toxicity.learn_lexicon(docs.select("doc_id", "text").where(~held_out()).join(known, "doc_id"))
+    """A lexicon learned from a bounded number of labelled documents, chosen by a hash of their ids before any text is read."""
+    known = labels.select("doc_id", "toxic").where(~held_out()).dropna().dropDuplicates(["doc_id"])
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.SAMPLE_ROWS)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return toxicity.learn_lexicon(materialize(sample, "labelled-texts"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,6 @@ EXCEPTIONS = ("clown fish", "trash can", "trash bin", "trash talk")
 
 #: Labelled texts that the lexicon is learned from; more are not read.
 SAMPLE_ROWS = 20_000
-#: Most terms of a lexicon.
-MAX_TERMS = 5_000
 #: Lengths of the word starts that are tried as terms.
 STARTS = (4, 5, 6)
 
@@ -155,7 +153,8 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
     least = max(4, n_toxic // 40)
     found = counts.withColumn("weight", weight).where((F.col("t") >= least) & (F.col("weight") > 2)).orderBy(F.desc(F.col("weight") * F.sqrt("t")), "term")
     weights: dict[str, float] = {}
-    for row in found.limit(MAX_TERMS).collect():
+    # Each term stands in a fortieth of the toxic texts or more, so there are at most forty times as many as in a text.
+    for row in found.collect():
         # A longer term says no more than the start that it shares with others.
         if not any(weights.get(row["term"][:n], 0) >= row["weight"] - 0.7 for n in STARTS if n < len(row["term"])):
             weights[row["term"]] = row["weight"]

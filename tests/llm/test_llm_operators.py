@@ -129,7 +129,7 @@ def test_personal_data(spark, docs, empty):
     found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
     out = {r["doc_id"]: r for r in found.select("*", pii.listed(F.col("spans")).alias("listed")).collect()}
     assert out[1]["listed"] == "email:2:7,email:7:13,ip:14:21,phone:34:51,card:53:72"
-    assert "term:5:12" in out[2]["listed"] and out[2]["sanitized"].startswith("[TERM] [TERM] at [EMAIL]") or "[EMAIL]" in out[2]["sanitized"]
+    assert out[2]["listed"] == "term:5:12,term:13:15,email:16:34" and out[2]["sanitized"] == "Call [TERM] [TERM] [EMAIL] now"
     assert out[4]["listed"] == "" and out[4]["sanitized"] == "plain text" and out[5]["sanitized"] == ""
     assert pii.find_personal_data(docs).count() == docs.count() and pii.find_personal_data(empty).count() == 0
 
