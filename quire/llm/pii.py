@@ -9,6 +9,8 @@ log(p(word, identifier) / (p(word) p(identifier))) is what the word tells about
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from quire.session import broadcast_if_small, materialize
 KINDS = [
     ("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
     ("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]"),
-    ("card", r"[0-9](?:[ -]?[0-9])++", "[0-9]"),
+    ("card", r"[0-9](?:[ -]?[0-9]){11,}+", "[0-9]"),
     ("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]"),
 ]
 TERM = "term"
@@ -32,6 +34,10 @@ CONTEXT = 80
 DISCLOSURE = 0.9
 #: Documents in which a word must stand beside an identifier before its share is estimated.
 SUPPORT = 2
+#: Matches whose places are worked out at a time.
+PART = 256
+#: Standard error of the first, rough count of a word's texts; a word is dropped only when the count is over twice what it may be.
+ROUGH = 0.1
 #: Bits of the sieve that passes every word that is a candidate, and few others.
 SIEVE_BITS = 1 << 20
 
@@ -53,35 +59,51 @@ def _valid(kind: str, found: Column) -> Column:
     return F.when(F.length(digits).between(12, 19), total % 10 == 0).otherwise(False)
 
 
-def _check(kind: str):
-    return lambda span: _valid(kind, span["value"])
-
-
-def _places(text: Column, pattern: Column | str, needs: Column) -> tuple[Column, Column]:
-    """The matches of a pattern, and the stretches of text around them; nulls where ``needs`` is false."""
+def _places(text: Column, kind: str, order: int, pattern: Column | str, needs: Column) -> Column:
+    """The matches of a pattern, and the stretches of text around them; none where ``needs`` is false."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    return F.when(needs, F.regexp_extract_all(text, pattern, F.lit(0))), F.when(needs, F.split(text, pattern, -1))
+    none = F.array().cast("array<string>")
+    found = F.when(needs, F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(none)
+    around = F.when(needs, F.split(text, pattern, -1)).otherwise(none)
+    return F.struct(F.lit(kind).alias("kind"), F.lit(order).alias("order"), found.alias("found"), around.alias("around"))
 
 
-def _spans(kind: str, order: int, found: str, around: str) -> Column:
-    """Start, end (exclusive, in code points), order, kind and value of each match."""
-    lengths = F.transform(found, lambda x, i: F.length(x) + F.length(F.get(around, i)))
+def _running(lengths: Column) -> Column:
+    """The running totals of an array of numbers."""
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("ends"))
-    ends = F.aggregate(lengths, empty, lambda a, n: F.struct((a["at"] + n).alias("at"), F.array_append(a["ends"], a["at"] + n).alias("ends")), lambda a: a["ends"])
-    return F.transform(F.arrays_zip(F.col(found).alias("x"), ends.alias("e")), lambda m: F.struct(
-        (m["e"] - F.length(m["x"])).alias("start"), m["e"].alias("end"), F.lit(order).alias("order"), F.lit(kind).alias("kind"), m["x"].alias("value")))
+    return F.aggregate(lengths, empty, lambda a, n: F.struct((a["at"] + n).alias("at"), F.array_append(a["ends"], a["at"] + n).alias("ends")), lambda a: a["ends"])
+
+
+def _with_spans(rows: DataFrame, name: str, places: list[Column]) -> DataFrame:
+    """``rows`` with the column ``name``: start, order, end (exclusive, in code points), kind and value of each match of ``places``.
+
+    Appending to an array copies it, so the lengths are first added up in parts of ``PART`` matches.
+    """
+    def parts(p):
+        firsts = F.transform(F.sequence(F.lit(0), F.floor(F.size(p["found"]) / PART).cast("int")), lambda i: i * PART)
+        return F.transform(firsts, lambda at: _running(F.transform(
+            F.slice(p["found"], at + 1, F.lit(PART)), lambda x, i: F.length(x) + F.length(F.get(p["around"], at + i)))))
+
+    def spans(p, k):
+        before = F.get("before", k)
+        ends = F.flatten(F.transform(F.get("parts", k), lambda q, i: F.transform(q, lambda e: e + F.coalesce(F.get(before, i - 1), F.lit(0)))))
+        return F.transform(F.arrays_zip(p["found"].alias("x"), ends.alias("e")), lambda m: F.struct(
+            (m["e"] - F.length(m["x"])).alias("start"), p["order"].alias("order"), m["e"].alias("end"), p["kind"].alias("kind"), m["x"].alias("value")))
+
+    rows = computed(rows, places=F.array(*places))
+    rows = computed(rows, parts=F.transform("places", parts))
+    rows = computed(rows, before=F.transform("parts", lambda q: _running(F.transform(q, lambda r: F.coalesce(F.get(r, F.size(r) - 1), F.lit(0))))))
+    return computed(rows, **{name: F.flatten(F.transform("places", spans))}).drop("places", "parts", "before")
 
 
 def _with_identifiers(docs: DataFrame) -> DataFrame:
     """``docs`` with ``spans``: the identifiers in each text, by start and kind."""
-    rows = docs
-    for order, (kind, pattern, needs) in enumerate(KINDS):
-        found, around = _places(F.col("text"), pattern, F.col("text").rlike(needs))
-        rows = computed(rows, found=found, around=around)
-        spans = F.filter(_spans(kind, order, "found", "around"), _check(kind))
-        rows = computed(rows, **{kind: F.coalesce(spans, F.array())}).drop("found", "around")
-    kinds = [kind for kind, *_ in KINDS]
-    return computed(rows, spans=F.array_sort(F.concat(*kinds))).drop(*kinds)
+    places = [_places(F.col("text"), kind, order, pattern, F.col("text").rlike(needs)) for order, (kind, pattern, needs) in enumerate(KINDS)]
+
+    def valid(span):
+        return reduce(lambda rest, kind: F.when(span["kind"] == kind, _valid(kind, span["value"])).otherwise(rest), [k for k, *_ in KINDS], F.lit(False))
+
+    return computed(_with_spans(docs, "found", places), spans=F.array_sort(F.filter("found", valid))).drop("found")
 
 
 def _terms(text: Column) -> Column:
@@ -90,6 +112,19 @@ def _terms(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(F.translate(text, "İ", "i")), r"[^\p{L}]+")), "")
 
 
+def _seen(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Rows ``doc_id, key, term``: the distinct words of each text that a sieve made of ``terms`` lets through."""
+    # A fixed number of bits, so the sieve has one size for any number of terms.
+    place = F.pmod(F.xxhash64("term"), F.lit(SIEVE_BITS))
+    words = terms.select(F.shiftright(place, 6).cast("int").alias("i"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(term), {SIEVE_BITS}) & 63 as int))").alias("bit"))
+    bits = dict(words.groupBy("i").agg(F.bit_or("bit")).collect())
+    if not bits:
+        return docs.select("doc_id", "key", F.lit("").alias("term")).where("false")
+    sieve = F.lit([bits.get(i, 0) for i in range(SIEVE_BITS // 64)]).cast("array<bigint>")
+    hit = lambda w: F.getbit(F.get(sieve, F.shiftright(F.pmod(F.xxhash64(w), F.lit(SIEVE_BITS)), 6).cast("int")), F.pmod(F.xxhash64(w), F.lit(64)).cast("int")) == 1
+    return computed(docs.select("doc_id", "key", "text"), terms=_terms(F.col("text"))).select("doc_id", "key", F.explode(F.filter("terms", hit)).alias("term"))
+
+
 def revealing_terms(docs: DataFrame, holders: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
     """Rows ``doc_id, key, terms``: words to hide in each of ``docs``, found beside the ``spans`` of ``holders``.
 
@@ -105,32 +140,29 @@ def revealing_terms(docs: DataFrame, holders: DataFrame, disclosure: float = DIS
     joint = beside.groupBy("entity", "term").agg(F.countDistinct("key").alias("both")).where(F.col("both") >= support)
     joint = materialize(joint, "candidates")
 
-    # A fixed number of bits, so the sieve has one size for any number of candidates.
-    place = F.pmod(F.xxhash64("term"), F.lit(SIEVE_BITS))
-    words = joint.select(F.shiftright(place, 6).cast("int").alias("i"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(term), {SIEVE_BITS}) & 63 as int))").alias("bit"))
-    bits = dict(words.groupBy("i").agg(F.bit_or("bit")).collect())
     entities = joint.select("entity").distinct()
     counts = holders.select("key", F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["value"])).alias("e"))
     entities = counts.select("key", F.explode("e").alias("entity")).join(entities, "entity", "left_semi").groupBy("entity").agg(F.countDistinct("key").alias("n_entity"))
-    if bits:
-        sieve = F.lit([bits.get(i, 0) for i in range(SIEVE_BITS // 64)]).cast("array<bigint>")
-        hit = lambda w: F.getbit(F.get(sieve, F.shiftright(F.pmod(F.xxhash64(w), F.lit(SIEVE_BITS)), 6).cast("int")), F.pmod(F.xxhash64(w), F.lit(64)).cast("int")) == 1
-        seen = computed(docs.select("doc_id", "key", "text"), terms=_terms(F.col("text"))).select("doc_id", "key", F.explode(F.filter("terms", hit)).alias("term"))
-    else:
-        seen = docs.select("doc_id", "key", F.lit("").alias("term")).where("false")
-    seen = materialize(seen.join(joint.select("term").distinct(), "term", "left_semi"), "seen")
+    entities = materialize(entities, "entities")
+    total = F.lit(docs.agg(F.countDistinct("key")).first()[0])
+
+    # A telling word stands in few texts.  Rough counts, of which every task passes on one row a word, leave out the common ones.
+    most = F.col("both") * F.pow(total / F.col("n_entity"), 1 - disclosure)
+    bounds = joint.join(entities, "entity").groupBy("term").agg(F.max(most).alias("most"))
+    rough = _seen(docs, joint).groupBy("term").agg(F.approx_count_distinct("key", ROUGH).alias("rough"))
+    rare = materialize(rough.join(bounds, "term").where(F.col("rough") <= 2 * F.col("most")).select("term"), "rare-words")
+    seen = materialize(_seen(docs, rare).join(rare, "term", "left_semi"), "seen")
     terms = seen.groupBy("term").agg(F.countDistinct("key").alias("n_term"))
-    total = docs.agg(F.countDistinct("key").alias("n"))
-    weighed = joint.join(terms, "term").join(entities, "entity").join(F.broadcast(total))
-    told = F.log(F.col("both") * F.col("n") / (F.col("n_term") * F.col("n_entity")))
-    telling = weighed.where((told > 0) & (told >= disclosure * F.log(F.col("n") / F.col("n_entity")))).select("term").distinct()
+    weighed = joint.join(terms, "term").join(entities, "entity")
+    told = F.log(F.col("both") * total / (F.col("n_term") * F.col("n_entity")))
+    telling = weighed.where((told > 0) & (told >= disclosure * F.log(total / F.col("n_entity")))).select("term").distinct()
     return seen.join(telling, "term").groupBy("doc_id", "key").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
     """Rows ``doc_id, spans, sanitized``, one per row of ``docs``.
 
-    ``spans`` holds start, end (exclusive, in code points), order, kind and value of every finding, by start and then kind:
+    ``spans`` holds start, order, end (exclusive, in code points), kind and value of every finding, by start and then kind:
     ``email``, ``ip``, ``card``, ``phone`` and ``term`` for a telling word.  In ``sanitized`` each is replaced by its kind in brackets
     (of findings that overlap, the first one's), a number or word thus by something more general.  A null
     text counts as an empty one, with no findings.
@@ -143,9 +175,8 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     terms = broadcast_if_small(materialize(revealing_terms(rows, holders, disclosure), "terms")).select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "terms")
     joined = found.join(terms, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
-    matches, around = _places(F.col("text"), F.coalesce(pattern, F.lit("$")), F.col("terms").isNotNull())
-    joined = computed(joined, found=matches, around=around)
-    joined = computed(joined, more=F.coalesce(_spans(TERM, len(KINDS), "found", "around"), F.array()))
+    names = _places(F.col("text"), TERM, len(KINDS), F.coalesce(pattern, F.lit("$")), F.col("terms").isNotNull())
+    joined = _with_spans(joined, "more", [names])
     apart = F.filter("more", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     joined = computed(joined, spans=F.array_sort(F.concat("spans", apart)))
     return joined.select("doc_id", "spans", F.when(F.size("spans") == 0, F.col("text")).otherwise(_sanitized()).alias("sanitized"))
