@@ -94,8 +94,8 @@ def _clean_invalid_utf8(raw: pd.Series) -> pd.Series:
             return None
         if not isinstance(b, (bytes, bytearray, memoryview)):
             return _SURROGATES.sub("?", str(b))
-        # A surrogate is three bytes and becomes one question mark, as does any other invalid sequence.
-        return _SURROGATE_BYTES.sub(b"?", bytes(b)).decode("utf-8", "replace").replace("\ufffd", "?")
+        # A surrogate is three bytes and becomes one question mark, as does any other invalid byte.
+        return _SURROGATES.sub("?", _SURROGATE_BYTES.sub(b"?", bytes(b)).decode("utf-8", "surrogateescape"))
 
     return raw.map(fix)
 

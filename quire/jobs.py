@@ -8,6 +8,8 @@ the session's shared checkpoint directory and never touch ``data_dir``.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +25,25 @@ from quire.plans import ingest as ing
 from quire.plans import maintenance as mnt
 from quire.plans import retry as rty
 from quire.plans import search as srch
+from quire.plans.backfill import backfill_months
+from quire.plans.library import Library
 from quire.plans.query_syntax import parse_query
+from quire.plans.repair import repair_library
 from quire.plans.store import DocumentStore
 from quire.session import materialize, new_run_dir
 from quire.sources import archives as arc
 from quire.sources import errorlog as elog
 from quire.sources import extraction as ext
 from quire.sources.tables import Tables, table_path
+from quire.sources.zip_files import zip_outcomes
 from quire.streaming.ingest_stream import stream_ingest as _stream_ingest
 from quire.streaming.search_stream import serve_requests
 
 # Root of the archive tree the stored paths are relative to.
 DEFAULT_ARCHIVE_ROOT = "/srv/store/papers"
 DEFAULT_QUERY = "the OR mat*"
+# Folder of the archives that wait to be ingested as files.
+DEFAULT_INBOX = "/srv/store/inbox"
 
 
 def _settings(root: str = DEFAULT_ARCHIVE_ROOT, retry: bool = False) -> ing.IngestSettings:
@@ -189,8 +197,12 @@ def rank_hits(spark: SparkSession, data_dir: str, query: str = "mat*") -> DataFr
 
 
 def paginate_hits(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY, page: int = 2) -> DataFrame:
-    page_rows = rk.paginate(_top(spark, Tables(spark, data_dir), query), page)
-    return page_rows.select(F.col("rank").cast("int").alias("rank"), "id", "score")
+    """One page of the returned hits.  A page outside the range has no rows, and a warning names the pages there are."""
+    hits = materialize(_top(spark, Tables(spark, data_dir), query), "top-hits")
+    pages = -(-hits.count() // rk.PAGE_SIZE)
+    if not 1 <= page <= pages:
+        warnings.warn(f"page {page} is rejected: {query!r} has {pages} pages", stacklevel=2)
+    return rk.paginate(hits, page).select(F.col("rank").cast("int").alias("rank"), "id", "score")
 
 
 def hit_detail(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY, n: int = 3) -> DataFrame:
@@ -372,13 +384,13 @@ def resume_ingest(spark: SparkSession, data_dir: str, root: str = DEFAULT_ARCHIV
 
 def assign_document_ids(spark: SparkSession, data_dir: str, root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
     t = Tables(spark, data_dir)
-    docs, _ = ing.plan_ingest(t.pdf_members, t.archive_files, t.deny_list, t.doc_catalog, _settings(root))
+    docs, _ = ing.plan_ingest(t.pdf_members, t.archive_files, t.deny_list, t.doc_catalog, t.doc_text, _settings(root))
     return docs.select("zip_path", "pdf_filename", "id", "created_at")
 
 
 def build_provenance(spark: SparkSession, data_dir: str, root: str = DEFAULT_ARCHIVE_ROOT, retry: bool = False) -> DataFrame:
     t = Tables(spark, data_dir)
-    docs, _ = ing.plan_ingest(t.pdf_members, t.archive_files, t.deny_list, t.doc_catalog, _settings(root, retry))
+    docs, _ = ing.plan_ingest(t.pdf_members, t.archive_files, t.deny_list, t.doc_catalog, t.doc_text, _settings(root, retry))
     return docs.select("zip_path", "pdf_filename", "metadata")
 
 
@@ -399,7 +411,7 @@ def ingest_summary(spark: SparkSession, data_dir: str, root: str = DEFAULT_ARCHI
     outcomes = materialize(
         ing.ingest_outcomes(t.pdf_members, t.archive_files, t.deny_list, t.doc_catalog, settings), "ingest-outcomes"
     )
-    docs, failures = ing.documents_and_failures(outcomes, t.doc_catalog, settings)
+    docs, failures = ing.documents_and_failures(outcomes, cat.stored_ids(t.doc_catalog, t.doc_text), settings)
     count = F.count(F.lit(1))
     return spark.range(1).select(
         scanned.agg(count).scalar().alias("archives_seen"),
@@ -446,7 +458,7 @@ def stale_texts(spark: SparkSession, data_dir: str, root: str = DEFAULT_ARCHIVE_
 def write_error_log(spark: SparkSession, data_dir: str, root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
     """Append this run's failures to an error log folder; return the appended blocks."""
     t = Tables(spark, data_dir)
-    _, failures = ing.plan_ingest(t.pdf_members, t.archive_files, t.deny_list, t.doc_catalog, _settings(root))
+    _, failures = ing.plan_ingest(t.pdf_members, t.archive_files, t.deny_list, t.doc_catalog, t.doc_text, _settings(root))
     run = new_run_dir(spark, "error-log")
     failures.write.parquet(f"{run}/failures")
     written = spark.read.parquet(f"{run}/failures")
@@ -454,6 +466,55 @@ def write_error_log(spark: SparkSession, data_dir: str, root: str = DEFAULT_ARCH
     return elog.error_blocks(written).select("zip_path", "pdf_filename", "error", "block")
 
 
+# --- the lasting library ------------------------------------------------------
+
+def _library(t: Tables, path: str | None, contents: bool = True) -> Library:
+    """The library at ``path``, begun with the stored tables if there is none; a new one without a path."""
+    library = Library(t.spark, path or new_run_dir(t.spark, "library"))
+    if not library.version:
+        library.append(catalog=t.doc_catalog, **({"contents": t.doc_text} if contents else {}))
+    return library
+
+
+def ingest_zip_files(spark: SparkSession, data_dir: str, inbox: str = DEFAULT_INBOX, library_path: str | None = None) -> DataFrame:
+    """Read the PDFs inside ZIP archives given as bytes, store each new document once, and return what became of every PDF.
+
+    Failures go to the library's error records.  With the ``library_path`` of an earlier run, only new documents are stored.
+    """
+    t = Tables(spark, data_dir)
+    library = Library(spark, library_path or new_run_dir(spark, "library"))
+    outcomes = materialize(zip_outcomes(t.zip_files), "zip-outcomes")
+    ing.store_outcomes(library, outcomes, _settings(inbox))
+    return outcomes.select(
+        txt.relative_path("zip_path", inbox).alias("zip_path"), "member_name", F.col("text").alias("content"), "file_size", "pages_count", "error"
+    )
+
+
+def update_and_search(spark: SparkSession, data_dir: str, query: str = "pour OR mit", limit: int = rk.DEFAULT_K,
+                      library_path: str | None = None, root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
+    """Bring the library up to date with the archives, then answer a query from it."""
+    t = Tables(spark, data_dir)
+    library = _library(t, library_path)
+    mnt.update_library(library, mnt.fresh_extraction(t.pdf_members, t.archive_files, t.deny_list, _settings(root)), _settings(root))
+    return srch.search_library(library, query, limit)
+
+
+def backfill_ingest(spark: SparkSession, data_dir: str, library_path: str | None = None, root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
+    """Ingest the archives month by month, and report how the library grows.
+
+    With a ``library_path``, a backfill that was stopped goes on with the first month that is not logged there.
+    """
+    t = Tables(spark, data_dir)
+    return backfill_months(_library(t, library_path, contents=False), t.pdf_members, t.archive_files, t.deny_list, _settings(root))
+
+
+def repair_store(spark: SparkSession, data_dir: str, library_path: str | None = None, root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
+    """Mend lost texts and broken metadata from the archives, set texts without a document aside, and report each case."""
+    t = Tables(spark, data_dir)
+    fresh = mnt.fresh_extraction(t.pdf_members, t.archive_files, t.deny_list, _settings(root))
+    return repair_library(_library(t, library_path), fresh, _settings(root))
+
+
 # --- catalog reports ---------------------------------------------------------
 
 def last_entry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -529,7 +590,7 @@ def infer_root_directory(spark: SparkSession, data_dir: str, marker: str | None
 
 
 def _retry_plan(spark: SparkSession, t: Tables, root: str):
-    return rty.plan_retry(t.error_log_lines, t.archive_files, t.pdf_members, t.doc_catalog, _settings(root))
+    return rty.plan_retry(t.error_log_lines, t.archive_files, t.pdf_members, t.doc_catalog, t.doc_text, _settings(root))
 
 
 def retry_failed(spark: SparkSession, data_dir: str, root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:

@@ -51,16 +51,22 @@ def resolve_document_ids(records: DataFrame, catalog: DataFrame) -> DataFrame:
     return records.join(catalog_keys(catalog), ["rel_path", "pdf_filename"], "left")
 
 
-def assign_document_ids(new_docs: DataFrame, catalog: DataFrame, created_at, order_cols=("rel_path", "pdf_filename")) -> DataFrame:
+def stored_ids(catalog: DataFrame, contents: DataFrame) -> DataFrame:
+    """Every id in use, that of a text without a catalog row included."""
+    return catalog.select("id").unionByName(contents.select("id"))
+
+
+def assign_document_ids(new_docs: DataFrame, taken: DataFrame, created_at, order_cols=("rel_path", "pdf_filename")) -> DataFrame:
     """Give new documents ids max+1 .. max+n and one creation time.
 
+    ``taken`` holds the ids in use (see :func:`stored_ids`).
     The rows are range-partitioned and sorted by key; each row's id is the
-    catalog's highest id, plus the number of rows in earlier partitions (a
+    highest one taken, plus the number of rows in earlier partitions (a
     prefix sum over one count per partition), plus its position in its
     partition.  No step puts all rows in one task, and the ids are the same
     on recomputation because the order is total.
     """
-    max_id = catalog.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("m")).scalar()
+    max_id = taken.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("m")).scalar()
     with_pos = with_global_position(new_docs, list(order_cols), name="_pos")
     return with_pos.withColumn("id", (max_id + F.col("_pos")).cast("bigint")).withColumn(
         "created_at", F.lit(created_at).cast("timestamp")
@@ -127,13 +133,14 @@ def stored_size(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return out.withColumn("mib", F.round(F.col("bytes") / F.lit(1048576.0), 1))
 
 
-def multiset_equal(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row: whether ``a`` and ``b`` hold the same rows with the same multiplicities (nulls equal)."""
-    a_counts = a.groupBy(*a.columns).agg(F.count(F.lit(1)).alias("_n"))
-    b_counts = b.groupBy(*b.columns).agg(F.count(F.lit(1)).alias("_n"))
-    cond = [a_counts[c].eqNullSafe(b_counts[c]) for c in a.columns] + [a_counts["_n"] == b_counts["_n"]]
-    unmatched = a_counts.join(b_counts, cond, "full_outer").where(a_counts["_n"].isNull() | b_counts["_n"].isNull())
-    return unmatched.agg((F.count(F.lit(1)) == 0).alias("equal"))
+def table_digest(df: DataFrame) -> DataFrame:
+    """One row: ``rows`` and a ``digest`` that depends on every value and on repeats, but not on the order of rows.
+
+    Two hashes of each row are added up, so every task passes on three numbers and no text is exchanged.
+    """
+    values = [c for name in df.columns for c in (F.col(f"`{name}`"), F.isnull(F.col(f"`{name}`")))]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.concat_ws(":", F.count(F.lit(1)), *sums).alias("digest"))
 
 
 def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], backup_dir: str) -> DataFrame:
@@ -146,11 +153,9 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], backup_di
         target = f"{backup_dir}/{name}"
         df.write.mode("errorifexists").parquet(target)
         copy = spark.read.parquet(target)
-        check = copy.agg(F.count(F.lit(1)).alias("copy_rows")).select(
-            F.lit(name).alias("table_name"),
-            df.agg(F.count(F.lit(1))).scalar().alias("source_rows"),
-            "copy_rows",
-            multiset_equal(df, copy).scalar().alias("equal"),
+        source = table_digest(df).select(F.col("rows").alias("source_rows"), F.col("digest").alias("_source"))
+        check = table_digest(copy).join(source).select(
+            F.lit(name).alias("table_name"), "source_rows", F.col("rows").alias("copy_rows"), (F.col("digest") == F.col("_source")).alias("equal")
         )
         rows.append(check)
     out = rows[0]

@@ -90,7 +90,11 @@ def build_prefix_postings(postings: DataFrame, lengths=PREFIX_LENGTHS) -> DataFr
 
 def corpus_stats(doc_text: DataFrame) -> DataFrame:
     """One row: ``n_docs`` (every stored text row) and ``avgdl`` (tokens per row)."""
-    lengths = document_lengths(doc_text)
+    return length_stats(document_lengths(doc_text))
+
+
+def length_stats(lengths: DataFrame) -> DataFrame:
+    """The corpus figures from the length of every text."""
     return lengths.agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.sum("dl").alias("n_tokens"),

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.analysis import folded_tokens, stem
-from quire.operators.index import corpus_stats, postings_from_text, vocabulary
+from quire.operators.index import PREFIX_LENGTHS, corpus_stats, postings_from_text, vocabulary
 from quire.plans.query_syntax import parse_query_column
 from quire.session import materialize as materialize_table
 
@@ -39,16 +39,21 @@ PREFIX_KEY_CHARS = 4
 MAX_PUSHED_TERMS = 1000
 
 
-_BUILT: dict[tuple[str, str], "SearchIndex"] = {}
+# The index built for each text table, with the state of the table's files at that time.
+_BUILT: dict[tuple[str, str], tuple[tuple, "SearchIndex"]] = {}
 
 
 @dataclass
 class SearchIndex:
-    """Postings plus the corpus figures BM25 needs (one-row ``stats``)."""
+    """Postings plus the corpus figures BM25 needs (one-row ``stats``).
+
+    With ``prefixes`` (see ``build_prefix_postings``), short prefixes are looked up there instead of being expanded to terms.
+    """
 
     postings: DataFrame
     stats: DataFrame
     _vocabulary: DataFrame | None = None
+    prefixes: DataFrame | None = None
 
     @classmethod
     def from_text(cls, doc_text: DataFrame, materialize: bool = True) -> "SearchIndex":
@@ -73,16 +78,16 @@ class SearchIndex:
 
     @classmethod
     def for_table(cls, spark: SparkSession, text_path: str) -> "SearchIndex":
-        """The index of the stored text table at ``text_path``, built once per session.
+        """The index of the stored text table at ``text_path``, built once and again whenever the table's files change.
 
-        Stored tables are immutable while a session reads them (new documents
-        go to new batch folders), so later searches reuse the written
-        postings instead of tokenising the whole text again.
+        Only the names, times and sizes of the files are looked at to find out.
         """
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(text_path)
+        state = tuple(files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first())
         key = (spark.sparkContext.applicationId, text_path)
-        if key not in _BUILT:
-            _BUILT[key] = cls.from_text(spark.read.parquet(text_path))
-        return _BUILT[key]
+        if key not in _BUILT or _BUILT[key][0] != state:
+            _BUILT[key] = state, cls.from_text(spark.read.parquet(text_path))
+        return _BUILT[key][1]
 
     def vocabulary(self) -> DataFrame:
         """Distinct indexed terms, written once when the first prefix is looked up."""
@@ -140,16 +145,27 @@ def expand_terms(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def resolve_terms(plans: DataFrame, index: SearchIndex) -> DataFrame:
-    """Leaf tokens with their indexed terms, written once; only prefixes need the vocabulary."""
-    tokens = materialize_table(leaf_tokens(plans), "query-tokens")
-    if tokens.where("is_prefix").isEmpty():
-        return tokens.withColumn("term", F.col("token"))
-    return materialize_table(expand_terms(tokens, index.vocabulary()), "query-terms")
+    """Leaf tokens with their indexed terms, written once; only prefixes need the vocabulary.
+
+    ``stored_prefix`` marks prefixes that the index holds entries of, so that they need no expansion.
+    """
+    stored = F.col("is_prefix") & F.length("token").isin(*PREFIX_LENGTHS) if index.prefixes is not None else F.lit(False)
+    tokens = materialize_table(leaf_tokens(plans).withColumn("stored_prefix", stored), "query-tokens")
+    direct = tokens.withColumn("term", F.col("token"))
+    if tokens.where("is_prefix and not stored_prefix").isEmpty():
+        return direct
+    expanded = expand_terms(tokens.where("not stored_prefix"), index.vocabulary())
+    return materialize_table(expanded.unionByName(direct.where("stored_prefix")), "query-terms")
 
 
-def queried_postings(postings: DataFrame, terms: list[str] | None) -> DataFrame:
-    """Postings of the given terms, as a filter that the scan can use; all of them for None."""
-    return postings if terms is None else postings.where(F.col("term").isin(terms))
+def queried_postings(index: SearchIndex, terms: DataFrame) -> DataFrame:
+    """Index entries of ``terms``, chosen by a filter that the scan can use unless there are very many terms."""
+    found = few_terms(terms)
+    tables = [(index.postings, False)]
+    if index.prefixes is not None:
+        tables.append((index.prefixes.withColumnRenamed("prefix", "term"), True))
+    tables = [rows.withColumn("stored_prefix", F.lit(stored)) for rows, stored in tables]
+    return reduce(DataFrame.unionByName, [t if found is None else t.where(F.col("term").isin(found)) for t in tables])
 
 
 def few_terms(terms: DataFrame) -> list[str] | None:
@@ -173,14 +189,14 @@ def phrase_starts(parts: Column, k: Column) -> Column:
     return F.when(k > 1, chained).otherwise(first)
 
 
-def leaf_matches(terms: DataFrame, postings: DataFrame) -> DataFrame:
+def leaf_matches(terms: DataFrame, index: SearchIndex) -> DataFrame:
     """(qkey, leaf, node, near, id, dl, tf, starts) for every leaf that occurs in a document.
 
     ``starts`` is only kept for positional leaves (phrases, '^', NEAR).  Only
     the kinds of leaves that occur are planned, so a plain word costs one scan.
     ``terms`` is read several times and should be a written table.
     """
-    joined = terms.join(queried_postings(postings, few_terms(terms)), "term")
+    joined = terms.join(queried_postings(index, terms), ["term", "stored_prefix"])
     positional = (F.col("k") > 1) | F.col("initial") | (F.col("near") >= 0)
     kind = F.when(positional, "positional").when(F.col("prefix"), "prefixed").otherwise("exact")
     kinds = {r["kind"] for r in terms.select(kind.alias("kind")).distinct().collect()} or {"exact"}
@@ -284,7 +300,7 @@ class PreparedQueries:
 def prepare_queries(queries: DataFrame, index: SearchIndex) -> PreparedQueries:
     plans = parse_queries(queries)
     terms = resolve_terms(plans, index)
-    matches = materialize_table(leaf_matches(terms, index.postings), "query-matches")
+    matches = materialize_table(leaf_matches(terms, index), "query-matches")
     return PreparedQueries(plans, terms, matches)
 
 
@@ -351,4 +367,4 @@ def match_leaves(queries: DataFrame, index: SearchIndex) -> DataFrame:
     """Leaf-level matches (qkey, leaf, id, dl, tf): every occurrence count, before boolean logic."""
     plans = parse_queries(queries).where(F.col("plan.ok"))
     terms = resolve_terms(plans, index)
-    return leaf_matches(terms, index.postings).select("qkey", "leaf", "id", "dl", "tf")
+    return leaf_matches(terms, index).select("qkey", "leaf", "id", "dl", "tf")

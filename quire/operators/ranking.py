@@ -60,15 +60,6 @@ def paginate(ranked: DataFrame, page: int, page_size: int = PAGE_SIZE) -> DataFr
     return ranked.where((F.col("rank") >= lo) & (F.col("rank") <= hi))
 
 
-def page_check(ranked: DataFrame, page: int, page_size: int = PAGE_SIZE, by: str = "qkey") -> DataFrame:
-    """Per query: number of hits, number of pages, and whether ``page`` is valid."""
-    return ranked.groupBy(by).agg(F.count(F.lit(1)).alias("hits")).select(
-        by, "hits",
-        F.ceil(F.col("hits") / F.lit(page_size)).cast("int").alias("pages"),
-        ((F.lit(page) >= 1) & (F.lit(page) <= F.ceil(F.col("hits") / F.lit(page_size)))).alias("valid"),
-    )
-
-
 def band_counts(hits: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Total hits and hits per band (zeros included), globally or per ``by``."""
     band = relevance_band("score")

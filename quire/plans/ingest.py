@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from quire.functions.metadata import build_provenance
 from quire.functions.text import DEFAULT_MAX_CHARS, DEFAULT_MAX_PAGES
-from quire.operators.catalog import assign_document_ids, dedupe_documents, not_stored
+from quire.operators.catalog import assign_document_ids, dedupe_documents, not_stored, stored_ids
+from quire.plans.library import Library
 from quire.plans.store import DocumentStore
+from quire.session import materialize
 from quire.sources.archives import eligible_archives, eligible_pdf_rows, with_document_key
 from quire.sources.extraction import (
     DEFAULT_TIMEOUT_SECONDS,
@@ -91,16 +93,17 @@ def ingest_outcomes(pdf_members: DataFrame, archive_files: DataFrame, deny_list:
     return outcomes.unionByName(archives)
 
 
-def documents_and_failures(outcomes: DataFrame, catalog: DataFrame, settings: IngestSettings,
-                           created_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """(new documents, error records) from outcomes.
+def documents_and_failures(outcomes: DataFrame, taken: DataFrame, settings: IngestSettings,
+                           created_at: Column | None = None, kept: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(new documents, error records) from outcomes; new ids are above those ``taken``, and keys of the catalog ``kept`` are not new.
 
     New documents: id, zip_path (relative), pdf_filename, content, file_size,
     pages_count, metadata, created_at.  Error records: zip_path (absolute),
     pdf_filename (raw, '' for archives), stage, error.
     """
     docs = fresh_documents(outcomes.where(F.col("rel_path").isNotNull()))
-    with_ids = assign_document_ids(docs, catalog, created_at if created_at is not None else run_timestamp())
+    docs = docs if kept is None else not_stored(docs, kept)
+    with_ids = assign_document_ids(docs, taken, created_at if created_at is not None else run_timestamp())
     new_docs = with_ids.select(
         "id",
         F.col("rel_path").alias("zip_path"),
@@ -116,10 +119,10 @@ def documents_and_failures(outcomes: DataFrame, catalog: DataFrame, settings: In
 
 
 def plan_ingest(pdf_members: DataFrame, archive_files: DataFrame, deny_list: DataFrame, catalog: DataFrame,
-                settings: IngestSettings, created_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
+                contents: DataFrame, settings: IngestSettings, created_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Lazy (new documents, error records) of one ingest run."""
     outcomes = ingest_outcomes(pdf_members, archive_files, deny_list, catalog, settings)
-    return documents_and_failures(outcomes, catalog, settings, created_at)
+    return documents_and_failures(outcomes, stored_ids(catalog, contents), settings, created_at)
 
 
 def ingest_archives(store: DocumentStore, pdf_members: DataFrame, archive_files: DataFrame, deny_list: DataFrame,
@@ -137,9 +140,23 @@ def ingest_archives(store: DocumentStore, pdf_members: DataFrame, archive_files:
         f"{staging}/outcomes"
     )
     outcomes = store.spark.read.parquet(f"{staging}/outcomes")
-    new_docs, failures = documents_and_failures(outcomes, catalog, settings)
+    new_docs, failures = documents_and_failures(outcomes, stored_ids(catalog, store.contents()), settings)
     new_docs.write.mode("overwrite").parquet(f"{staging}/documents")
     written = store.spark.read.parquet(f"{staging}/documents")
     store.append_batch(batch, written)
     store.append_errors(batch, failures)
     return written.select(*NEW_DOCUMENT_COLUMNS)
+
+
+def store_outcomes(library: Library, outcomes: DataFrame, settings: IngestSettings) -> DataFrame:
+    """Add the documents and failures among written ``outcomes`` to the library in one step; return the new documents.
+
+    Keys that the library holds are left alone, so that storing the same outcomes again adds no document.
+    """
+    catalog = library.table("catalog")
+    keyed = with_document_key(outcomes, settings.root)
+    keyed = keyed.withColumn("rel_path", F.when(F.col("member_name") != "", F.col("rel_path")))
+    docs, failures = documents_and_failures(keyed, stored_ids(catalog, library.table("contents")), settings, kept=catalog)
+    docs = materialize(docs, "new-documents")
+    library.append(catalog=docs, contents=docs, errors=failures)
+    return docs

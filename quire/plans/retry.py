@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import decode_filename, relative_path
-from quire.operators.catalog import catalog_keys
+from quire.operators.catalog import catalog_keys, stored_ids
 from quire.operators.ordering import with_global_position
 from quire.plans.ingest import IngestSettings, documents_and_failures, member_outcomes, run_timestamp
 from quire.session import materialize
@@ -32,7 +32,7 @@ def retry_records(lines: DataFrame, root: str) -> DataFrame:
 
 
 def plan_retry(lines: DataFrame, archive_files: DataFrame, pdf_members: DataFrame, catalog: DataFrame,
-               settings: IngestSettings, created_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
+               contents: DataFrame, settings: IngestSettings, created_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(outcome per record, documents to insert).
 
     Outcomes: log_file, first_line_id, zip_path, pdf_filename, error, outcome,
@@ -54,7 +54,7 @@ def plan_retry(lines: DataFrame, archive_files: DataFrame, pdf_members: DataFram
     # Written once: both the documents to insert and the per-record verdicts read the outcomes.
     outcomes = materialize(member_outcomes(rows, settings), "retry-outcomes")
     retry_settings = IngestSettings(settings.root, settings.max_pages, settings.max_chars, settings.timeout_seconds, retry=True)
-    docs, _ = documents_and_failures(outcomes, catalog, retry_settings, created_at if created_at is not None else run_timestamp())
+    docs, _ = documents_and_failures(outcomes, stored_ids(catalog, contents), retry_settings, created_at if created_at is not None else run_timestamp())
     inserted_keys = docs.select(F.col("zip_path").alias("rel_path"), F.col("pdf_filename").alias("key_name"), F.lit(True).alias("_ins"))
     member_state = outcomes.select(
         "zip_path", F.col("member_name").alias("pdf_filename"), F.col("error").alias("_member_error"), F.lit(True).alias("_listed")

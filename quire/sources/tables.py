@@ -17,6 +17,7 @@ DOC_TEXT = "doc_text"
 ERROR_LOG_LINES = "error_log_lines"
 SEARCH_REQUESTS = "search_requests"
 DENY_LIST = "deny_list"
+ZIP_FILES = "zip_files"
 
 ALL_TABLES = (
     ARCHIVE_FILES,
@@ -26,6 +27,7 @@ ALL_TABLES = (
     ERROR_LOG_LINES,
     SEARCH_REQUESTS,
     DENY_LIST,
+    ZIP_FILES,
 )
 
 

@@ -20,7 +20,7 @@ def test_second_ingest_adds_nothing(spark, small_dir):
     store = DocumentStore(spark, f"{shared_dir(spark)}/test-store-{uuid.uuid4().hex}", t.doc_catalog, t.doc_text)
     settings = IngestSettings(root=ROOT)
     first = ingest_archives(store, t.pdf_members, t.archive_files, t.deny_list, settings).collect()
-    top = t.doc_catalog.agg(F.max("id")).first()[0] or 0
+    top = t.doc_catalog.select("id").union(t.doc_text.select("id")).agg(F.max("id")).first()[0] or 0
     assert sorted(r["id"] for r in first) == list(range(top + 1, top + 1 + len(first)))
     keys = {(r["zip_path"], r["pdf_filename"]) for r in first}
     assert len(keys) == len(first)

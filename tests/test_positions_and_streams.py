@@ -3,13 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quire import jobs
 from quire.functions.metadata import merge_metadata
 from quire.functions.text import clean_encoding
+from quire.operators.catalog import table_digest
 from quire.operators.ordering import with_global_position
 from quire.plans.query_syntax import parse_query
 from quire.plans.store import DocumentStore
 from quire.session import new_run_dir
+from quire.streaming.search_stream import REQUEST_SCHEMA, serve_requests
 from quire.sources.errorlog import filter_retryable_errors
+from quire.sources.tables import Tables
 
 
 @pytest.mark.parametrize("merge", ["true", "false"])
@@ -44,11 +48,34 @@ def test_repeated_json_keys_and_invalid_bytes(spark):
     rows = spark.createDataFrame([('{"a":1,"a":2}',), ('{"b":3}',)], "m string")
     merged = {r[0] for r in rows.select(merge_metadata("m", F.lit(5), F.lit(None))).collect()}
     assert merged == {'{"a":2,"file_size":5}', '{"b":3,"file_size":5}'}
-    # Deliberately invalid UTF-8: a surrogate and a lone continuation byte.
-    raw = spark.sql("select cast(x as string) t from values (X'61EDA08062'), (X'618062'), (X'6162') as v(x)")
-    assert [r["c"] for r in clean_encoding(raw, "t", "c").orderBy("c").collect()] == ["a?b", "a?b", "ab"]
+    # Deliberately invalid UTF-8: a surrogate, a lone continuation byte, and a surrogate beside a genuine U+FFFD.
+    raw = spark.sql("select cast(x as string) t from values (X'61EDA08062'), (X'618062'), (X'6162'), (X'62EFBFBDEDA080') as v(x)")
+    assert [r["c"] for r in clean_encoding(raw, "t", "c").orderBy("c").collect()] == ["a?b", "a?b", "ab", "b\ufffd?"]
 
 
 def test_fields_of_white_space_are_missing(spark):
     rows = spark.createDataFrame([("/a.zip", "\t", "e"), ("/a.zip", "x.pdf", "e")], "zip_path string, pdf_filename string, error string")
     assert filter_retryable_errors(rows).count() == 1
+
+
+def test_a_stream_without_requests_gives_no_hits(spark, small_dir):
+    t = Tables(spark, small_dir)
+    run = new_run_dir(spark, "test-stream")
+    spark.createDataFrame([], REQUEST_SCHEMA).write.parquet(f"{run}/requests")
+    hits = serve_requests(spark, f"{run}/requests", t.doc_catalog, t.doc_text, f"{run}/out", f"{run}/checkpoint")
+    assert hits.count() == 0 and "bm25_score" in hits.columns
+
+
+def test_pages_out_of_range_are_rejected(spark, small_dir):
+    with pytest.warns(UserWarning, match="page 99 is rejected"):
+        assert jobs.paginate_hits(spark, small_dir, page=99).count() == 0
+
+
+def test_table_digests_notice_every_change_but_order(spark):
+    def digest(*rows):
+        return table_digest(spark.createDataFrame(rows, "a string, b string").repartition(3)).first()["digest"]
+
+    whole = digest(("x", None), ("y", "z"), ("y", "z"))
+    assert digest(("y", "z"), ("x", None), ("y", "z")) == whole
+    others = [digest((None, "x"), ("y", "z"), ("y", "z")), digest(("x", None), ("x", None), ("y", "z")), digest(("x", None), ("y", "z")), digest(("x", ""), ("y", "z"), ("y", "z"))]
+    assert whole not in others and len(set(others)) == 4
