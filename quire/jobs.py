@@ -20,6 +20,7 @@ from quire.operators import index as idx
 from quire.operators import ranking as rk
 from quire.operators.highlight import with_text_views
 from quire.operators.matching import SearchIndex, evaluate, match_leaves, prepare_queries, query_frame
+from quire.operators.vectors import learn_vectors
 from quire.plans import coverage as cov
 from quire.plans import ingest as ing
 from quire.plans import maintenance as mnt
@@ -248,6 +249,19 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return srch.search_documents(t.search_requests, t.doc_catalog, t.doc_text, _index(t))
 
 
+def semantic_search(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
+    """Answer every search request with the documents closest in meaning, also where words differ.
+
+    The vectors are learned from the stored texts and saved, unless ``vectors_path`` names those of an earlier run.
+    """
+    t = Tables(spark, data_dir)
+    index = _index(t)
+    if not vectors_path:
+        vectors_path = new_run_dir(spark, "vectors")
+        learn_vectors(index.postings, F.lit(index.stats.first()["n_docs"]), vectors_path)
+    return srch.semantic_search(t.search_requests, t.doc_catalog, index, vectors_path)
+
+
 def search_request_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     rows, _ = srch.request_pages(t.search_requests, t.doc_catalog, t.doc_text, _index(t))
