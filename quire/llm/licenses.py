@@ -1,7 +1,7 @@
 """License notices in texts, by an exact set-similarity join with templates.
 
 A text is read as overlapping blocks of words.  A block holds a template when it contains at least a given share of
-the template's distinct words.  The words of all templates are ordered by how often the texts use them, rarest first.
+the template's distinct words, the name of the license among them.  The words of all templates are ordered by how often the texts use them, rarest first.
 A block that reaches the share must hold one of a template's first few words in that order (prefix
 filter), must have enough such words (length filter), and after the word in which both meet,
 enough must be left on either side (positional filter).  So only blocks around rare words are ever built,
@@ -17,17 +17,27 @@ from pyspark.sql import functions as F
 
 from quire.llm.columns import computed
 
-#: Label, words and share of a template.  Templates with a share of 1 are phrases, whose words must also stand in a row.
+#: Label, words, share, and the words that name the license, without which a block can't hold its notice.
+#: Templates with a share of 1 are phrases, whose words must also stand in a row.
 TEMPLATES = [
-    ("cc-by", "cc by", 1.0),
-    ("gpl", "general public license", 1.0),
-    ("reserved", "all rights reserved", 1.0),
-    ("apache", "licensed under the apache license version 2 0", 0.8),
-    ("cc-by-nc", "licensed under cc by nc 4 0", 0.8),
-    ("gpl", "this work is licensed under the gnu general public license version 3", 0.8),
-    ("mit", "released under the mit license", 0.8),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", 0.8),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", 0.8),
+    ("cc-by", "cc by", 1.0, ""),
+    ("gpl", "general public license", 1.0, ""),
+    ("reserved", "all rights reserved", 1.0, ""),
+    ("apache", "licensed under the apache license version 2 0", 0.8, "apache"),
+    ("bsd", "released under the bsd license", 0.8, "bsd"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", 0.8, "redistribution"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", 0.8, "nc"),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial license", 0.8, "noncommercial"),
+    ("cc-by-sa", "licensed under cc by sa 4 0", 0.8, "sa"),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike license", 0.8, "sharealike"),
+    ("epl", "made available under the terms of the eclipse public license", 0.8, "eclipse"),
+    ("gpl", "this work is licensed under the gnu general public license version 3", 0.8, "gnu general"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", 0.8, "fee"),
+    ("lgpl", "licensed under the gnu lesser general public license", 0.8, "lesser"),
+    ("mit", "released under the mit license", 0.8, "mit"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", 0.8, "charge"),
+    ("mpl", "subject to the terms of the mozilla public license", 0.8, "mozilla"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", 0.8, "unencumbered"),
 ]
 
 #: Words between the starts of two blocks; a block is twice as long, so it holds any template whole.
@@ -49,10 +59,10 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", t
     no words and no labels.  Words are runs of digits, letters a to z in either case, and all characters beyond ASCII.
     """
     templates = templates or TEMPLATES
-    if any(len(words.split()) > STEP for _, words, _ in templates):
+    if any(len(words.split()) > STEP for _, words, _, _ in templates):
         raise ValueError(f"a template has more than {STEP} words")
     spark = docs.sparkSession
-    vocabulary = sorted({w for _, words, _ in templates for w in words.split()})
+    vocabulary = sorted({w for _, words, _, _ in templates for w in words.split()})
     words = _words(F.col(text))
 
     known = F.filter(words, lambda w: w.isin(vocabulary))
@@ -60,14 +70,14 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", t
     order = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
 
     rows, prefixes = [], set()
-    for i, (label, phrase, share) in enumerate(templates):
+    for i, (label, phrase, share, name) in enumerate(templates):
         tokens = sorted({order[w] for w in phrase.split()})
         need = math.ceil(share * len(tokens) - 1e-9)
         for at, token in enumerate(tokens[: len(tokens) - need + 1]):
-            rows.append((i, label, phrase.split(), share == 1.0, tokens, need, at, token))
+            rows.append((i, label, phrase.split(), share == 1.0, name.split(), tokens, need, at, token))
             prefixes.add(token)
     template = spark.createDataFrame(
-        rows, "template int, label string, phrase array<string>, exact boolean, t_tokens array<int>, need int, t_at int, token int"
+        rows, "template int, label string, phrase array<string>, exact boolean, name array<string>, t_tokens array<int>, need int, t_at int, token int"
     )
     rare = [w for w in vocabulary if order[w] in prefixes]
     ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
@@ -89,7 +99,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", t
     )
     starts = F.filter(F.sequence(F.lit(0), F.lit(STEP - 1)), lambda i: F.slice("block.w", i + 1, F.size("phrase")) == F.col("phrase"))
     starts = F.transform(starts, lambda i: (F.col("block.b") * STEP + i).cast("long"))
-    found = found.withColumn("hit", F.col("shared") >= F.col("need")).withColumn("starts", F.when(F.col("hit") & F.col("exact"), starts))
+    found = found.withColumn("hit", (F.col("shared") >= F.col("need")) & (F.size(F.array_except("name", "block.w")) == 0)).withColumn("starts", F.when(F.col("hit") & F.col("exact"), starts))
     base = F.when(F.size("starts") > 0, F.col("label"))
     other = F.when(F.col("hit") & ~F.col("exact"), F.col("label"))
     share = F.when(F.col("hit") & ~F.col("exact"), F.col("shared") / F.size("t_tokens")).when(F.size("starts") > 0, 1.0)
