@@ -7,7 +7,8 @@ a Spark join, aggregation or array expression:
 1. leaves are analysed exactly like stored text and exploded to tokens;
 2. prefix tokens expand to the indexed terms that start with them, through an
    equi-join on the term's first (up to) four characters;
-3. leaf terms join the postings on ``term``;
+3. leaf terms join the postings on ``term``, once per distinct word or phrase
+   (``sought``), however many queries hold it;
 4. single-term leaves need no positions; phrases, '^' and NEAR leaves compare
    position arrays (``array_intersect`` of shifted positions);
 5. per (query, document) the expression tree is evaluated from the set of
@@ -23,8 +24,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quire.functions.analysis import folded_tokens, stem
 from quire.operators.index import PREFIX_LENGTHS, corpus_stats, postings_from_text, vocabulary
@@ -108,7 +112,10 @@ def parse_queries(queries: DataFrame) -> DataFrame:
 
 
 def leaf_tokens(plans: DataFrame) -> DataFrame:
-    """One row per analysed token of each leaf of each well-formed query."""
+    """One row per analysed token of each leaf of each well-formed query.
+
+    ``sought`` is alike for leaves that occur at the same places: the folded tokens after signs for '^', NEAR and '*'.
+    """
     leaves = plans.where(F.col("plan.ok")).select("qkey", F.explode("plan.leaves").alias("l"))
     leaves = leaves.select(
         "qkey",
@@ -119,13 +126,15 @@ def leaf_tokens(plans: DataFrame) -> DataFrame:
         F.col("l.near").alias("near"),
         folded_tokens(F.col("l.text")).alias("_toks"),
     )
+    signs = [F.when(F.col("initial"), "^"), F.when(F.col("near") >= 0, "~"), F.when(F.col("prefix"), "*")]
     exploded = leaves.select(
         "qkey", "leaf", "node", "prefix", "initial", "near",
+        F.concat_ws(" ", *signs, "_toks").alias("sought"),
         F.size("_toks").alias("k"),
         F.posexplode("_toks").alias("i", "_folded"),
     )
     return exploded.select(
-        "qkey", "leaf", "node", "prefix", "initial", "near", "k", "i",
+        "qkey", "leaf", "node", "prefix", "initial", "near", "sought", "k", "i",
         stem(F.col("_folded")).alias("token"),
         (F.col("prefix") & (F.col("i") == F.col("k") - 1)).alias("is_prefix"),
     )
@@ -189,92 +198,102 @@ def phrase_starts(parts: Column, k: Column) -> Column:
     return F.when(k > 1, chained).otherwise(first)
 
 
-def leaf_matches(terms: DataFrame, index: SearchIndex) -> DataFrame:
-    """(qkey, leaf, node, near, id, dl, tf, starts) for every leaf that occurs in a document.
+def sought_matches(terms: DataFrame, index: SearchIndex) -> DataFrame:
+    """(sought, id, dl, tf, starts) for every distinct word, prefix or phrase that occurs in a document.
 
-    ``starts`` is only kept for positional leaves (phrases, '^', NEAR).  Only
-    the kinds of leaves that occur are planned, so a plain word costs one scan.
+    ``starts`` is only kept for positional ones (phrases, '^', NEAR).  Only
+    the kinds that occur are planned, so a plain word costs one scan.
     ``terms`` is read several times and should be a written table.
     """
+    terms = terms.select(
+        "sought", "prefix", "initial", (F.col("near") >= 0).alias("grouped"), "k", "i", "term", "stored_prefix"
+    ).distinct()
     joined = terms.join(queried_postings(index, terms), ["term", "stored_prefix"])
-    positional = (F.col("k") > 1) | F.col("initial") | (F.col("near") >= 0)
+    positional = (F.col("k") > 1) | F.col("initial") | F.col("grouped")
     kind = F.when(positional, "positional").when(F.col("prefix"), "prefixed").otherwise("exact")
     kinds = {r["kind"] for r in terms.select(kind.alias("kind")).distinct().collect()} or {"exact"}
     exact = joined.where(~positional & ~F.col("prefix")).select(
-        "qkey", "leaf", "node", "near", "k", "id", "dl", "tf", F.lit(None).cast("array<int>").alias("starts")
+        "sought", "id", "dl", "tf", F.lit(None).cast("array<int>").alias("starts")
     )
     prefixed = (
         joined.where(~positional & F.col("prefix"))
-        .groupBy("qkey", "leaf", "node", "near", "k", "id", "dl")
+        .groupBy("sought", "id", "dl")
         .agg(F.sum("tf").cast("int").alias("tf"))
         .withColumn("starts", F.lit(None).cast("array<int>"))
     )
-    grouped = joined.where(positional).groupBy("qkey", "leaf", "node", "near", "k", "initial", "id", "dl").agg(
+    parts = joined.where(positional).groupBy("sought", "k", "initial", "id", "dl").agg(
         F.collect_list(F.struct("i", "positions")).alias("_parts")
     )
     starts = phrase_starts(F.col("_parts"), F.col("k"))
     starts = F.when(F.col("initial"), F.filter(starts, lambda p: p == 0)).otherwise(starts)
-    phrases = grouped.select(
-        "qkey", "leaf", "node", "near", "k", "id", "dl", F.size(starts).cast("int").alias("tf"), starts.alias("starts")
+    phrases = parts.select(
+        "sought", "id", "dl", F.size(starts).cast("int").alias("tf"), starts.alias("starts")
     ).where(F.col("tf") > 0)
     branches = {"exact": exact, "prefixed": prefixed, "positional": phrases}
     return reduce(DataFrame.unionByName, [branches[k] for k in sorted(kinds)])
 
 
-def near_occurrences(ph: Column, distance: Column) -> Column:
-    """Per phrase of a NEAR group (leaf, k, starts): its occurrences that belong to a valid group.
+def query_leaves(terms: DataFrame) -> DataFrame:
+    """The leaves of each query with what they look for: qkey, leaf, node, near, k, sought."""
+    return terms.select("qkey", "leaf", "node", "near", "k", "sought").distinct()
 
-    A group takes one occurrence of every phrase; with the earliest starting
-    at u (length k), every other must start in [u, u + k + distance].
-    """
 
-    def covered(anchor_leaf, u, anchor_k, skip_leaf=None):
-        def ok(y):
-            cond = (y["leaf"] == anchor_leaf) | F.exists(
-                y["starts"], lambda t: (t >= u) & (t - u - anchor_k <= distance)
-            )
-            if skip_leaf is not None:
-                cond = cond | (y["leaf"] == skip_leaf)
-            return cond
-
-        return F.forall(ph, ok)
-
-    def in_group(x, s):
-        as_anchor = covered(x["leaf"], s, x["k"])
-        as_member = F.exists(
-            ph,
-            lambda a: (a["leaf"] != x["leaf"])
-            & F.exists(
-                a["starts"],
-                lambda u: (u <= s) & (s - u - a["k"] <= distance) & covered(a["leaf"], u, a["k"], x["leaf"]),
-            ),
-        )
-        return as_anchor | as_member
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.IntegerType())))
+def _starts_in_groups(starts: pd.Series, lengths: pd.Series, distance: pd.Series) -> pd.Series:
+    """Arrow UDF: see ``near_occurrences``."""
+    return pd.Series([
+        list(s) if pd.isna(d) else starts_in_groups(s, k, int(d)) for s, k, d in zip(starts, lengths, distance)
+    ])
 
-    return F.transform(
-        ph, lambda x: F.struct(
-            x["leaf"].alias("leaf"), x["k"].alias("k"), F.filter(x["starts"], lambda s: in_group(x, s)).alias("starts")
-        )
-    )
 
+def starts_in_groups(starts, lengths, distance: int) -> list[np.ndarray]:
+    """Of each phrase's sorted starts, those that belong to a group.
 
-def near_matches(matches: DataFrame, plans: DataFrame) -> DataFrame:
+    A group takes one occurrence of every phrase; with the earliest starting at u (length k), every other must start in
+    [u, u + k + distance].  Only the next start of each other phrase decides whether u begins a group, and only the last
+    such u before a start whether that start lies in one, so the work grows with the number of occurrences.
+    """
+    starts = [np.asarray(s, dtype=np.int64) for s in starts]
+    inside = [np.zeros(len(s), dtype=bool) for s in starts]
+    for a, (own, k) in enumerate(zip(starts, lengths)):
+        begins = np.ones(len(own), dtype=bool)
+        for b, other in enumerate(starts):
+            if b != a:
+                following = np.searchsorted(other, own)
+                begins &= following < len(other)
+                begins[begins] &= other[following[begins]] - own[begins] <= k + distance
+        inside[a] |= begins
+        first = own[begins]
+        for b, other in enumerate(starts):
+            if b != a and len(first):
+                latest = np.searchsorted(first, other, side="right") - 1
+                inside[b] |= (latest >= 0) & (other - first[latest] <= k + distance)
+    return [s[kept] for s, kept in zip(starts, inside)]
+
+
+def near_occurrences(phrases: Column, distance: Column) -> Column:
+    """Per phrase of a NEAR group (leaf, k, starts): its occurrences that belong to a valid group; all without a distance."""
+    kept = _starts_in_groups(phrases["starts"], phrases["k"], distance)
+    return F.arrays_zip(phrases["leaf"], phrases["k"], kept).cast("array<struct<leaf:int,k:int,starts:array<int>>>")
+
+
+def near_matches(leaves: DataFrame, matches: DataFrame, plans: DataFrame) -> DataFrame:
     """Rows of NEAR phrases re-counted inside their groups; groups that fail give nothing."""
     nears = plans.where(F.col("plan.ok")).select("qkey", F.explode("plan.nears").alias("n")).select(
         "qkey", F.col("n.near").alias("near"), F.col("n.distance").alias("distance"), F.col("n.size").alias("size")
     )
     groups = (
-        matches.where(F.col("near") >= 0)
-        .join(nears, ["qkey", "near"])
+        leaves.join(nears, ["qkey", "near"])
+        .join(matches, "sought")
         .groupBy("qkey", "near", "node", "distance", "size", "id", "dl")
-        .agg(F.collect_list(F.struct("leaf", "starts", "k")).alias("_ph"))
-        .where(F.size("_ph") == F.col("size"))
+        .agg(F.collect_list(F.struct("leaf", "k", "starts")).alias("_phrases"))
+        .where(F.size("_phrases") == F.col("size"))
     )
     counted = groups.select(
-        "qkey", "node", "near", "id", "dl", F.explode(near_occurrences(F.col("_ph"), F.col("distance"))).alias("r")
+        "qkey", "node", "id", "dl", F.explode(near_occurrences(F.col("_phrases"), F.col("distance"))).alias("r")
     )
     return counted.select(
-        "qkey", F.col("r.leaf").alias("leaf"), "node", "near", "id", "dl", F.size("r.starts").cast("int").alias("tf")
+        "qkey", F.col("r.leaf").alias("leaf"), "node", "id", "dl", F.size("r.starts").cast("int").alias("tf")
     ).where(F.col("tf") > 0)
 
 
@@ -287,9 +306,10 @@ def _idf(n_docs: Column, n: Column) -> Column:
 class PreparedQueries:
     """A batch of queries resolved against an index, each step computed once.
 
-    ``terms`` (leaf tokens mapped to indexed terms) and ``matches`` (leaf
-    occurrences per document) are written once to the shared folder, because
-    scoring, document frequencies, NEAR groups and highlighting all read them.
+    ``terms`` (leaf tokens mapped to indexed terms) and ``matches`` (the
+    documents of each distinct word or phrase) are written once to the shared
+    folder, because scoring, document frequencies, NEAR groups and
+    highlighting read them.  Their size doesn't grow with repeated words.
     """
 
     plans: DataFrame
@@ -300,7 +320,7 @@ class PreparedQueries:
 def prepare_queries(queries: DataFrame, index: SearchIndex) -> PreparedQueries:
     plans = parse_queries(queries)
     terms = resolve_terms(plans, index)
-    matches = materialize_table(leaf_matches(terms, index), "query-matches")
+    matches = materialize_table(sought_matches(terms, index), "query-matches")
     return PreparedQueries(plans, terms, matches)
 
 
@@ -314,10 +334,11 @@ def evaluate(queries: DataFrame | PreparedQueries, index: SearchIndex) -> DataFr
     plans = prepared.plans
     matches = prepared.matches
     # n(p): documents of the whole corpus holding the leaf, before NEAR or boolean filters.
-    doc_freq = matches.groupBy("qkey", "leaf").agg(F.count(F.lit(1)).alias("n_p"))
-    plain = matches.where(F.col("near") < 0).select("qkey", "leaf", "node", "id", "dl", "tf")
-    near = near_matches(matches, plans).select("qkey", "leaf", "node", "id", "dl", "tf")
-    units = plain.unionByName(near).join(doc_freq, ["qkey", "leaf"])
+    doc_freq = matches.groupBy("sought").agg(F.count(F.lit(1)).alias("n_p"))
+    leaves = query_leaves(prepared.terms).join(doc_freq, "sought")
+    plain = leaves.where(F.col("near") < 0).join(matches, "sought").select("qkey", "leaf", "node", "n_p", "id", "dl", "tf")
+    near = near_matches(leaves, matches, plans).join(leaves.select("qkey", "leaf", "n_p"), ["qkey", "leaf"])
+    units = plain.unionByName(near)
     per_doc = units.groupBy("qkey", "id", "dl").agg(
         F.collect_set("node").alias("_true"),
         F.array_sort(F.collect_list(F.struct("leaf", "tf", "n_p"))).alias("_units"),
@@ -367,4 +388,4 @@ def match_leaves(queries: DataFrame, index: SearchIndex) -> DataFrame:
     """Leaf-level matches (qkey, leaf, id, dl, tf): every occurrence count, before boolean logic."""
     plans = parse_queries(queries).where(F.col("plan.ok"))
     terms = resolve_terms(plans, index)
-    return leaf_matches(terms, index).select("qkey", "leaf", "id", "dl", "tf")
+    return query_leaves(terms).join(sought_matches(terms, index), "sought").select("qkey", "leaf", "id", "dl", "tf")

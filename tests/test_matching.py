@@ -1,11 +1,12 @@
 """Full-text predicates and BM25, checked against a brute-force model over analysed tokens."""
 
 import math
+import random
 
 import pytest
 
 from quire.functions.analysis import analyze_text
-from quire.operators.matching import SearchIndex, evaluate, query_frame
+from quire.operators.matching import SearchIndex, evaluate, prepare_queries, query_frame, starts_in_groups
 
 # A made-up corpus: repeats, punctuation, accents, an empty and a null text.
 CORPUS = [
@@ -164,3 +165,20 @@ def test_near_three_phrases_and_counts(spark):
         assert set(got) == set(want), query
         for i in want:
             assert got[i] == pytest.approx(want[i], rel=1e-9), (query, i)
+
+
+def test_near_groups_equal_brute_force():
+    rng = random.Random(5)
+    for _ in range(400):
+        tokens = rng.choices("abcdx", k=rng.randint(0, 25))
+        phrases = [[p] for p in rng.sample("abcd", rng.randint(1, 4))]
+        starts = [[i for i, t in enumerate(tokens) if [t] == p] for p in phrases]
+        distance = rng.randint(0, 5)
+        got = [len(s) for s in starts_in_groups(starts, [1] * len(phrases), distance)]
+        assert got == near_brute(tokens, phrases, distance), (tokens, phrases, distance)
+
+
+def test_a_word_is_matched_once_for_all_queries(spark, index):
+    few = prepare_queries(query_frame(spark, "dog", "cat"), index)
+    many = prepare_queries(query_frame(spark, "dog", "Dog OR cat", "cat NOT dog", "dog CAT", "cat AND (dog OR cat)"), index)
+    assert many.matches.count() == few.matches.count() == len(has("dog")) + len(has("cat"))
