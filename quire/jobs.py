@@ -28,9 +28,11 @@ from quire.plans import retry as rty
 from quire.plans import search as srch
 from quire.plans.backfill import backfill_months
 from quire.plans.library import Library
+from quire.plans.page_search import search_pages, store_pages
 from quire.plans.query_syntax import parse_query
 from quire.plans.repair import repair_library
 from quire.plans.store import DocumentStore
+from quire.plans.suggest import suggest_queries as _suggest_queries
 from quire.session import materialize, new_run_dir
 from quire.sources import archives as arc
 from quire.sources import errorlog as elog
@@ -262,6 +264,22 @@ def semantic_search(spark: SparkSession, data_dir: str, vectors_path: str | None
     return srch.semantic_search(t.search_requests, t.doc_catalog, index, vectors_path)
 
 
+def search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each past query which documents stored since it was last asked match it."""
+    t = Tables(spark, data_dir)
+    return srch.search_alerts(t.search_requests, t.doc_catalog, _index(t))
+
+
+def suggest_queries(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """Offer a corrected query for each search request that finds nothing because of mistyped words.
+
+    ``requests`` (user_query) takes the place of the stored ones.
+    """
+    t = Tables(spark, data_dir)
+    asked = (requests or t.search_requests).select(txt.trim_whitespace("user_query").alias("qkey"))
+    return _suggest_queries(asked, t.doc_catalog, t.doc_text, _index(t))
+
+
 def search_request_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     rows, _ = srch.request_pages(t.search_requests, t.doc_catalog, t.doc_text, _index(t))
@@ -504,6 +522,17 @@ def ingest_zip_files(spark: SparkSession, data_dir: str, inbox: str = DEFAULT_IN
     )
 
 
+def search_pdf_pages(spark: SparkSession, data_dir: str, inbox: str = DEFAULT_INBOX, library_path: str | None = None) -> DataFrame:
+    """Answer every search request with the best single pages of the PDFs in ZIP archives, whole documents included.
+
+    With the ``library_path`` of an earlier run, only new archives are read, and the saved page index is opened again.
+    """
+    t = Tables(spark, data_dir)
+    library = Library(spark, library_path or new_run_dir(spark, "page-library"))
+    store_pages(library, t.zip_files)
+    return search_pages(library, t.search_requests, inbox)
+
+
 def update_and_search(spark: SparkSession, data_dir: str, query: str = "pour OR mit", limit: int = rk.DEFAULT_K,
                       library_path: str | None = None, root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
     """Bring the library up to date with the archives, then answer a query from it."""

@@ -22,6 +22,9 @@ scoring happen in Spark over the index.
 
 from __future__ import annotations
 
+from itertools import groupby
+from unicodedata import category
+
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,8 +68,9 @@ class QuerySyntaxError(ValueError):
     pass
 
 
-def _lex(query: str) -> list[tuple[str, str]]:
-    out: list[tuple[str, str]] = []
+def _lex(query: str) -> list[tuple]:
+    """Tokens as (kind, text); strings also have where they begin and end in the query."""
+    out: list[tuple] = []
     i, n = 0, len(query)
     while i < n:
         ch = query[i]
@@ -85,7 +89,7 @@ def _lex(query: str) -> list[tuple[str, str]]:
                     break
                 buf.append(query[j])
                 j += 1
-            out.append(("STRING", "".join(buf)))
+            out.append(("STRING", "".join(buf), i, j + 1))
             i = j + 1
         elif ch in "()*^,+":
             out.append((ch, ch))
@@ -100,7 +104,7 @@ def _lex(query: str) -> list[tuple[str, str]]:
             elif word == "NEAR" and query[j:].lstrip().startswith("("):
                 out.append(("NEAR", word))
             else:
-                out.append(("STRING", word))
+                out.append(("STRING", word, i, j))
             i = j
     return out
 
@@ -114,6 +118,7 @@ class _Parser:
         self.leaves: list[dict] = []
         self.nears: list[dict] = []
         self.parent: dict[int, int] = {}
+        self.spans: list[list[tuple[int, int]]] = []
 
     def peek(self):
         return self.toks[self.pos][0] if self.pos < len(self.toks) else None
@@ -189,15 +194,16 @@ class _Parser:
         if self.peek() == "^":
             self.pos += 1
             initial = True
-        parts = [self.take("STRING")[1]]
+        parts = [self.take("STRING")]
         while self.peek() == "+":
             self.pos += 1
-            parts.append(self.take("STRING")[1])
+            parts.append(self.take("STRING"))
         prefix = False
         if self.peek() == "*":
             self.pos += 1
             prefix = True
-        leaf = {"leaf": len(self.leaves), "text": " ".join(parts), "prefix": prefix,
+        self.spans.append([part[2:] for part in parts])
+        leaf = {"leaf": len(self.leaves), "text": " ".join(part[1] for part in parts), "prefix": prefix,
                 "initial": initial, "near": near, "node": -1, "ancestors": []}
         self.leaves.append(leaf)
         if near >= 0:
@@ -232,25 +238,62 @@ class _Parser:
         return idx
 
 
+def _parsed(query: str) -> _Parser:
+    parser = _Parser(_lex(query))
+    parser.parse()
+    for leaf in parser.leaves:
+        chain, node = [], leaf["node"]
+        while node is not None:
+            chain.append(node)
+            node = parser.parent.get(node)
+        leaf["ancestors"] = chain
+    return parser
+
+
 def parse_query(query: str | None) -> dict:
     """Parse one query; malformed or blank queries give ``ok = False`` and a message."""
     empty = {"ok": False, "error": None, "nodes": [], "leaves": [], "nears": []}
     if query is None or not query.strip():
         return {**empty, "error": "blank query"}
     try:
-        parser = _Parser(_lex(query.strip()))
-        parser.parse()
+        parser = _parsed(query.strip())
     except QuerySyntaxError as exc:
         return {**empty, "error": str(exc)}
-    for leaf in parser.leaves:
-        chain, node = [], leaf["node"]
-        while node is not None:
-            chain.append(node)
-            node = parser.parent.get(node)
-        leaf["ancestors"] = chain
     return {"ok": True, "error": None, "nodes": parser.nodes, "leaves": parser.leaves, "nears": parser.nears}
 
 
+def wanted_words(query: str) -> list[dict[str, int]]:
+    """Where the whole words stand that a well-formed query wants to find: start and length of each.
+
+    Prefixes, with all words of their phrase, and whatever stands to the right of a NOT are left out.
+    """
+    parser = _parsed(query)
+    unwanted = {n["b"] for n in parser.nodes if n["op"] == "not"}
+    found = []
+    for leaf, spans in zip(parser.leaves, parser.spans):
+        if leaf["prefix"] or unwanted.intersection(leaf["ancestors"]):
+            continue
+        for at, end in spans:
+            for in_word, run in groupby(query[at:end], _in_word):
+                run = "".join(run)
+                if in_word and any(category(c) != "Mn" for c in run):
+                    found.append({"start": at, "length": len(run)})
+                at += len(run)
+    return found
+
+
+def _in_word(character: str) -> bool:
+    """Whether it is a letter, a number, for private use or a combining mark."""
+    kind = category(character)
+    return kind[0] in "LN" or kind in ("Co", "Mn")
+
+
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("length", T.IntegerType())])))
+def wanted_words_column(queries: pd.Series) -> pd.Series:
+    """Arrow UDF: ``wanted_words`` of a column of well-formed queries."""
+    return queries.map(wanted_words)
+
+
 @F.pandas_udf(PLAN_TYPE)
 def parse_query_column(queries: pd.Series) -> pd.DataFrame:
     """Arrow UDF: parse a column of query strings, each distinct string once per batch."""
