@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from quire.functions.analysis import folded_tokens, stem
 from quire.operators.index import PREFIX_LENGTHS, corpus_stats, postings_from_text, vocabulary
 from quire.plans.query_syntax import parse_query_column
+from quire.session import broadcast_if_small
 from quire.session import materialize as materialize_table
 
 K1 = 1.2
@@ -277,14 +278,10 @@ def near_occurrences(phrases: Column, distance: Column) -> Column:
     return F.arrays_zip(phrases["leaf"], phrases["k"], kept).cast("array<struct<leaf:int,k:int,starts:array<int>>>")
 
 
-def near_matches(leaves: DataFrame, matches: DataFrame, plans: DataFrame) -> DataFrame:
+def near_matches(found: DataFrame) -> DataFrame:
     """Rows of NEAR phrases re-counted inside their groups; groups that fail give nothing."""
-    nears = plans.where(F.col("plan.ok")).select("qkey", F.explode("plan.nears").alias("n")).select(
-        "qkey", F.col("n.near").alias("near"), F.col("n.distance").alias("distance"), F.col("n.size").alias("size")
-    )
     groups = (
-        leaves.join(nears, ["qkey", "near"])
-        .join(matches, "sought")
+        found.where(F.col("near") >= 0)
         .groupBy("qkey", "near", "node", "distance", "size", "id", "dl")
         .agg(F.collect_list(F.struct("leaf", "k", "starts")).alias("_phrases"))
         .where(F.size("_phrases") == F.col("size"))
@@ -335,9 +332,13 @@ def evaluate(queries: DataFrame | PreparedQueries, index: SearchIndex) -> DataFr
     matches = prepared.matches
     # n(p): documents of the whole corpus holding the leaf, before NEAR or boolean filters.
     doc_freq = matches.groupBy("sought").agg(F.count(F.lit(1)).alias("n_p"))
-    leaves = query_leaves(prepared.terms).join(doc_freq, "sought")
-    plain = leaves.where(F.col("near") < 0).join(matches, "sought").select("qkey", "leaf", "node", "n_p", "id", "dl", "tf")
-    near = near_matches(leaves, matches, plans).join(leaves.select("qkey", "leaf", "n_p"), ["qkey", "leaf"])
+    nears = plans.where(F.col("plan.ok")).select("qkey", F.inline("plan.nears")).select("qkey", "near", "distance", "size")
+    leaves = query_leaves(prepared.terms)
+    # The leaves go to the matches, so that the documents of a frequent word stay spread over all tasks.
+    leaves = broadcast_if_small(leaves.join(doc_freq, "sought").join(nears, ["qkey", "near"], "left"), counted=leaves)
+    found = matches.join(leaves, "sought")
+    plain = found.where(F.col("near") < 0).select("qkey", "leaf", "node", "n_p", "id", "dl", "tf")
+    near = near_matches(found).join(leaves.select("qkey", "leaf", "n_p"), ["qkey", "leaf"])
     units = plain.unionByName(near)
     per_doc = units.groupBy("qkey", "id", "dl").agg(
         F.collect_set("node").alias("_true"),
@@ -388,4 +389,4 @@ def match_leaves(queries: DataFrame, index: SearchIndex) -> DataFrame:
     """Leaf-level matches (qkey, leaf, id, dl, tf): every occurrence count, before boolean logic."""
     plans = parse_queries(queries).where(F.col("plan.ok"))
     terms = resolve_terms(plans, index)
-    return query_leaves(terms).join(sought_matches(terms, index), "sought").select("qkey", "leaf", "id", "dl", "tf")
+    return sought_matches(terms, index).join(broadcast_if_small(query_leaves(terms)), "sought").select("qkey", "leaf", "id", "dl", "tf")

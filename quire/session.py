@@ -55,15 +55,16 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark)}/quire-{kind}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000, counted: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
     The size is checked with a bounded count (``limit(max_rows + 1)``), so the
     check itself never scans more than ``max_rows + 1`` rows.  Above the bound
     the DataFrame is returned unchanged and the join shuffles as usual (AQE may
-    still turn it into a broadcast from runtime statistics).
+    still turn it into a broadcast from runtime statistics).  ``counted`` is a
+    table with at least as many rows that is cheaper to count.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if (df if counted is None else counted).limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
