@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.analysis import folded_tokens, stem
-from quire.operators.matching import SearchIndex, evaluate, parse_queries
-from quire.operators.ranking import cataloged
+from quire.operators.batches import best_matches, prepare_batch
+from quire.operators.matching import SearchIndex, parse_queries
 from quire.operators.spelling import closest_words, word_counts
 from quire.plans.query_syntax import wanted_words_column
 from quire.session import materialize
@@ -21,7 +21,7 @@ def suggest_queries(queries: DataFrame, catalog: DataFrame, doc_text: DataFrame,
     counts the documents that the suggestion finds, which may be none.  Blank and malformed queries have no rows.
     """
     asked = parse_queries(queries).where("plan.ok").select("qkey")
-    answered = cataloged(evaluate(asked, index), catalog).select("qkey").distinct()
+    answered = best_matches(prepare_batch(asked, index), catalog, 1).select("qkey")
     failed = materialize(asked.join(answered, "qkey", "left_anti"), "failed-queries")
     words = failed.select("qkey", F.inline(wanted_words_column("qkey")))
     words = words.withColumn("word", F.get(folded_tokens(F.col("qkey").substr(F.col("start") + 1, F.col("length"))), F.lit(0)))
@@ -33,8 +33,8 @@ def suggest_queries(queries: DataFrame, catalog: DataFrame, doc_text: DataFrame,
     # From the last word to the first, so that the places of the others stay right.
     suggestion = F.aggregate("fixes", F.col("qkey"), lambda q, f: F.overlay(q, f["correction"], f["start"] + 1, f["length"]))
     suggested = materialize(fixes.select("qkey", suggestion.alias("suggestion")), "suggestions")
-    found = cataloged(evaluate(suggested.select(F.col("suggestion").alias("qkey")), index), catalog)
-    counts = found.groupBy(F.col("qkey").alias("suggestion")).agg(F.count(F.lit(1)).alias("matches"))
+    batch = prepare_batch(suggested.select(F.col("suggestion").alias("qkey")), index)
+    counts = best_matches(batch, catalog, 1).select(F.col("qkey").alias("suggestion"), "matches")
     return suggested.join(counts, "suggestion", "left").select(
         F.col("qkey").alias("query"), "suggestion", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches")
     )
