@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from quire.functions.analysis import analyze_text
-from quire.operators.index import postings_from_text
+from quire.operators.index import analysed_texts, build_prefix_postings, postings_from_text, postings_of_texts, prefix_postings_of_texts
 
 # Made-up texts: repeats, accents, an empty and a null one, and one without a word.
 TEXTS = [(1, "The dog runs, the dogs ran"), (2, "Café cafe CAFÉS"), (3, ""), (4, None), (5, "... !"), (6, "dog")]
@@ -22,3 +22,11 @@ def test_entries_hold_every_place_of_a_term(spark):
 def test_no_token_is_exchanged(spark):
     texts = spark.range(0, 100, 1, 16).select("id", F.lit("some words").alias("content"))
     assert "Exchange" not in postings_from_text(texts)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_prefix_entries_equal_those_grouped_from_terms(spark):
+    texts = spark.createDataFrame(TEXTS, "id bigint, content string")
+    words = analysed_texts(texts)
+    assert {r["id"] for r in words.collect()} == {1, 2, 6}
+    assert sorted(postings_of_texts(words).collect()) == sorted(postings_from_text(texts).collect())
+    assert sorted(prefix_postings_of_texts(words).collect()) == sorted(build_prefix_postings(postings_from_text(texts)).collect())
