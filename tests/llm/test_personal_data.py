@@ -34,3 +34,15 @@ def test_identifiers_equal_plain_expressions(spark):
     got = {r["doc_id"]: r["spans"] for r in found.collect()}
     assert got[0] == "email:9:38,card:9:25" and len(got) == len(texts)
     assert got == {i: plain(t or "") for i, t in enumerate(texts)}
+
+
+def test_rare_words_of_near_copies_are_not_listed_text_by_text(spark):
+    # Made-up near copies: 40 texts that differ in one number, with ten words beside the same address.
+    words = " ".join(f"rare{c}" for c in "abcdefghij")
+    copies = spark.range(40).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{words} a@b.example "), "id").alias("text"))
+    others = spark.range(100, 900).select(F.col("id").alias("doc_id"), F.concat(F.lit("plain text "), "id").alias("text"))
+    docs = copies.union(others).withColumn("key", F.xxhash64("text"))
+    sought = spark.createDataFrame([(w,) for w in words.split()], "term string")
+    assert pii._seen(docs.where("doc_id < 40"), sought).count() == 40
+    found = pii.find_personal_data(docs.where("doc_id > 0").union(spark.createDataFrame([(0, "only rarec here", 0)], docs.schema)))
+    assert found.where("doc_id = 0").first()["sanitized"] == "only [TERM] here"
